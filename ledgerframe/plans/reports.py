@@ -146,11 +146,14 @@ def top_transaction_per_account(wh: Warehouse) -> DataFrame:
 def transaction_deltas(wh: Warehouse) -> DataFrame:
     """Each fact row's rounded amount and its difference from the account's previous row by date, then txn_id.
 
-    The previous row is found by numbering rows within each account (no hot
-    group in one task) and joining row k to row k-1 on (account_id, k).
+    Rows tied on date and txn_id (copies) are further ordered by amount, NULL
+    last, so repeated runs agree.  The previous row is found by numbering rows
+    within each account (no hot group in one task) and joining row k to row
+    k-1 on (account_id, k).
     """
     f = wh.fact_rows().select("account_id", "txn_id", "txn_date", "amount")
-    seq = with_row_number_in_groups(f, ["account_id"], [F.col("txn_date").asc(), F.col("txn_id").asc()], "__seq")
+    order = [F.col("txn_date").asc(), F.col("txn_id").asc(), F.col("amount").asc_nulls_last()]
+    seq = with_row_number_in_groups(f, ["account_id"], order, "__seq")
     prev = seq.select(F.col("account_id").alias("__acct"), (F.col("__seq") + 1).alias("__next"),
                       F.col("amount").alias("__prev_amount"))
     joined = seq.join(prev, (seq["account_id"] == prev["__acct"]) & (seq["__seq"] == prev["__next"]), "left")
