@@ -19,7 +19,7 @@ from ledgerframe import schemas
 from ledgerframe.operators.joins import broadcast_if_small
 from ledgerframe.plans.warehouse import build_dim_account, build_dim_date, build_dim_merchant
 from ledgerframe.sources import published
-from ledgerframe.sources.tables import load_csv, write_csv
+from ledgerframe.sources.tables import read_csv, write_csv
 
 # Defaults of the original generator script.
 N_TRANSACTIONS = 500_000
@@ -41,8 +41,11 @@ def _draw(seed: int, salt: int, k: Column | int) -> Column:
 
 def synth_transactions(spark: SparkSession, catalogue: DataFrame, n: int = N_TRANSACTIONS,
                        n_accounts: int = N_ACCOUNTS, start: dt.date = START, end: dt.date = END,
-                       seed: int = 0) -> DataFrame:
-    """``n`` transactions with txn_id 1..n, drawn from the merchant catalogue."""
+                       seed: int = 0, partitions: int | None = None) -> DataFrame:
+    """``n`` transactions with txn_id 1..n, drawn from the merchant catalogue.
+
+    ``partitions`` only spreads the work; it never changes a value.
+    """
     per_category = (catalogue.groupBy("category")
                     .agg(F.sort_array(F.collect_set("merchant_name")).alias("merchants")))
     per_category = per_category.withColumn(
@@ -50,7 +53,7 @@ def synth_transactions(spark: SparkSession, catalogue: DataFrame, n: int = N_TRA
     per_category = broadcast_if_small(per_category, CATALOGUE_ROWS)
     n_categories = per_category.count()
     days = (end - start).days + 1
-    base = spark.range(1, n + 1).select(
+    base = spark.range(1, n + 1, numPartitions=partitions).select(
         F.col("id"),
         (F.lit(1) + _draw(seed, 1, n_accounts)).alias("account_id"),
         _draw(seed, 2, n_categories).alias("category_index"),
@@ -106,8 +109,7 @@ def generate_source_data(spark: SparkSession, catalogue: DataFrame, root: str, n
 def _csv_counts(spark, root, version, names, schema_of) -> DataFrame:
     out = None
     for name in names:
-        df = spark.read.schema(schema_of[name]).options(header="true", quote='"', escape='"').csv(
-            published.version_path(root, version, name))
+        df = read_csv(spark, published.version_path(root, version, name), schema_of[name])
         one = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         out = one if out is None else out.unionByName(one)
@@ -117,8 +119,6 @@ def _csv_counts(spark, root, version, names, schema_of) -> DataFrame:
 def read_generated(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the latest generated version, read back with its declared schema."""
     version = published.latest_version(spark, root)
-    return spark.read.schema(_SCHEMA_OF[name]).options(header="true", quote='"', escape='"', mode="FAILFAST") \
-        .csv(published.version_path(root, version, name))
+    return read_csv(spark, published.version_path(root, version, name), _SCHEMA_OF[name])
 
 
-__all__ = ["synth_transactions", "synth_accounts", "generate_source_data", "read_generated", "load_csv"]

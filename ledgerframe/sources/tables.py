@@ -10,14 +10,21 @@ quotes doubled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe import schemas
 
-# CSV dialect shared by export and import: quotes are doubled, not backslash-escaped.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+# CSV dialect shared by export and import: quotes are doubled, not backslash-escaped,
+# surrounding spaces are data, NULL is an empty field and an empty string is "".
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                "encoding": "UTF-8"}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# On read a quoted empty field first becomes this marker, so it stays apart from NULL.
+_EMPTY_MARK = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
 
 
 def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -32,14 +39,23 @@ def read_tables_dir(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
 def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Load a CSV export as a typed table; a malformed value fails the read instead of becoming NULL."""
-    return (spark.read.schema(schemas.TABLES[name]).options(**CSV_OPTIONS)
-            .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
+    return read_csv(spark, path, schemas.TABLES[name])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV written by :func:`write_csv` with a declared schema: NULL and empty text stay distinct."""
+    df = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+          .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
+    return df.select(*[
+        (F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+         if isinstance(f.dataType, T.StringType) else F.col(f.name))
+        for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header and a fixed column order."""
     cols = columns or df.columns
-    df.select(*cols).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.select(*cols).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def scan_table(spark: SparkSession, name: str, alias: str | None = None) -> DataFrame:
