@@ -91,3 +91,14 @@ def test_parser_matches_reference(spark):
     reasons = {r.line_no: r.reason for r in bad.collect()}
     assert reasons[7] == "bad amount" and reasons[12] == "bad txn_date" and reasons[17] == "bad txn_id"
     assert reasons[15] == reasons[16] == "field count is not 6"
+
+
+def test_parser_on_landed_tables(spark, data_dir):
+    from ledgerframe.sources.tables import read_tables_dir
+
+    lines = read_tables_dir(spark, f"{data_dir}/sf0.01", "txn_files")
+    rows = [(r.file_name, r.line_no, r.line) for r in lines.collect()]
+    valid, _ = load_transaction_files(lines)
+    want = sorted(filter(None, (reference_parse(*r) for r in rows)), key=lambda r: (r[0], r[1]))
+    got = sorted((tuple(r) for r in valid.collect()), key=lambda r: (r[0], r[1]))
+    assert got == want
