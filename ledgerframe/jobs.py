@@ -71,15 +71,14 @@ def generate_source_data(spark, tables_dir):
 
 
 def load_transaction_files(spark, tables_dir):
-    """Parse the landed lines; append valid rows to the loaded table and quarantine the rest."""
+    """Parse the landed lines once; store valid rows and quarantined lines as one committed version."""
     lines = read_tables_dir(spark, tables_dir, "txn_files")
-    valid, bad = landed.load_transaction_files(lines)
     root = _shared(spark, "loaded")
     version = published.new_version()
-    valid.write.parquet(published.version_path(root, version, "loaded_transactions"))
-    bad.write.parquet(published.version_path(root, version, "quarantine"))
-    published.commit(spark, root, version, ["loaded_transactions", "quarantine"])
-    return published.read_current(spark, root, "loaded_transactions", schema=schemas.PARSED_TRANSACTION_LINES)
+    landed.write_parsed(landed.parse_lines(lines), published.version_path(root, version, "parsed"))
+    published.commit(spark, root, version, ["parsed"])
+    stored = spark.read.parquet(published.version_path(root, version, "parsed"))
+    return landed.valid_rows(landed.stored_parsed(stored))
 
 
 def incremental_fact_refresh(spark, tables_dir):

@@ -25,21 +25,21 @@ def dedupe_transactions(raw_transactions: DataFrame) -> DataFrame:
 
 
 def profile_transactions(raw_transactions: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs and distinct non-null values, all from one pass over the table."""
-    cols = raw_transactions.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in cols:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__null_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"__distinct_{c}"))
-    wide = raw_transactions.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("row_count"),
-                 F.col(f"__null_{c}").alias("null_count"), F.col(f"__distinct_{c}").alias("distinct_count"))
-        for c in cols]))
-    return wide.select(stacked.alias("p")).select(
-        "p.column_name", F.col("p.row_count").cast("long").alias("row_count"),
-        F.col("p.null_count").cast("long").alias("null_count"),
-        F.col("p.distinct_count").cast("long").alias("distinct_count"))
+    """Per column: rows, NULLs and distinct non-null values.
+
+    One aggregate per column, each reading only its column from the scan;
+    a single pass with eight distinct counts would multiply every row eight
+    times through the shuffle.
+    """
+    out = None
+    for c in raw_transactions.columns:
+        one = raw_transactions.select(c).agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.count_distinct(F.col(c)).alias("distinct_count"))
+        one = one.select(F.lit(c).alias("column_name"), *[F.col(k).cast("long").alias(k)
+                                                          for k in ["row_count", "null_count", "distinct_count"]])
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def duplicate_account_keys(raw_accounts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ catch lost or multiplied rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,9 +69,11 @@ def list_orphan_transactions(wh: Warehouse) -> DataFrame:
 
 def spot_check(wh: Warehouse, n: int = 5) -> DataFrame:
     """The fact rows of the ``n`` smallest fact txn_ids joined back to all three dimensions."""
+    # dense_rank <= n keeps every row of the n smallest distinct ids; Spark applies the
+    # limit inside each partition first, so only those few rows reach the final window.
     fact = wh.fact()
-    lowest = fact.select("txn_id").distinct().orderBy("txn_id").limit(n)
-    picked = fact.join(F.broadcast(lowest), "txn_id")
+    picked = fact.withColumn("__lf_r", F.dense_rank().over(Window.orderBy("txn_id"))) \
+        .where(F.col("__lf_r") <= n).drop("__lf_r")
     accounts = wh.dim_account().select("account_id", "account_name", "account_type")
     dates = wh.dim_date().select("date_id", "full_date", "month_name", "quarter", "is_weekend")
     joined = (picked.join(accounts, "account_id").join(wh.dim_merchant(), "merchant_id")

@@ -49,31 +49,42 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its parsed fields and ``reason`` (NULL when the line is valid).
 
-    Header lines (line 1) and empty lines are not returned.
+    Header lines (line 1) and empty lines are not returned.  A line without a
+    double quote cannot contain quoting, so a plain split at commas is exact
+    for it; only lines with quotes go through the quote-aware expression.
+    Each stage is its own projection so the split runs once per line.
     """
     c = clean_lines(lines).where((F.col("line_no") != 1) & (F.col("__text") != ""))
     text = F.col("__text")
-    raw = [F.regexp_extract(text, _SIX_FIELDS, i + 1) for i in range(6)]
-    six = text.rlike(_SIX_FIELDS)
-    vals = {name: _field_value(r) for name, r in zip(FIELDS, raw)}
-    txn_id = vals["txn_id"].try_cast("bigint")
-    account_id = vals["account_id"].try_cast("bigint")
-    amount_ok = vals["amount"].rlike(_AMOUNT)
-    amount = F.when(amount_ok, vals["amount"].try_cast("decimal(18,2)"))
-    date_ok = vals["txn_date"].rlike(_DATE)
-    txn_date = F.when(date_ok, F.try_to_date(vals["txn_date"], "yyyy-MM-dd"))
-    reason = (F.when(~text.rlike(_BALANCED), F.lit("unbalanced quotes"))
-              .when(~six, F.lit("field count is not 6"))
-              .when(~vals["txn_id"].rlike(_ID) | txn_id.isNull(), F.lit("bad txn_id"))
-              .when(~vals["account_id"].rlike(_ID) | account_id.isNull(), F.lit("bad account_id"))
-              .when(vals["category"] == "", F.lit("empty category"))
-              .when(~amount_ok | amount.isNull(), F.lit("bad amount"))
-              .when(~date_ok | txn_date.isNull(), F.lit("bad txn_date")))
-    merchant = F.when(vals["merchant"] != "", vals["merchant"])
-    return c.select(
-        "file_name", "line_no", "line", reason.alias("reason"),
-        txn_id.alias("txn_id"), account_id.alias("account_id"), vals["category"].alias("category"),
-        merchant.alias("merchant"), amount.alias("amount"), txn_date.alias("txn_date"))
+    quoted = text.contains('"')
+    six_quoted = F.array(*[_field_value(F.regexp_extract(text, _SIX_FIELDS, i + 1)) for i in range(6)])
+    split = c.select(
+        "file_name", "line_no", "line",
+        F.when(quoted & ~text.rlike(_BALANCED), F.lit("unbalanced quotes")).alias("__bad_quotes"),
+        F.when(~quoted, F.split(text, ",", -1))
+        .when(text.rlike(_SIX_FIELDS), six_quoted).alias("__f"))
+    n = F.coalesce(F.size("__f"), F.lit(0))
+    fields = split.select(
+        "file_name", "line_no", "line", "__bad_quotes", (n == 6).alias("__six"),
+        *[F.get(F.col("__f"), i).alias(f"__{name}") for i, name in enumerate(FIELDS)])
+    typed = fields.select(
+        "file_name", "line_no", "line", "__bad_quotes", "__six", "__category",
+        F.when(F.col("__txn_id").rlike(_ID), F.col("__txn_id").try_cast("bigint")).alias("txn_id"),
+        F.when(F.col("__account_id").rlike(_ID), F.col("__account_id").try_cast("bigint")).alias("account_id"),
+        F.when(F.col("__merchant") != "", F.col("__merchant")).alias("merchant"),
+        F.when(F.col("__amount").rlike(_AMOUNT), F.col("__amount").try_cast("decimal(18,2)")).alias("amount"),
+        F.when(F.col("__txn_date").rlike(_DATE), F.try_to_date(F.col("__txn_date"), "yyyy-MM-dd"))
+        .alias("txn_date"))
+    reason = (F.when(F.col("__bad_quotes").isNotNull(), F.col("__bad_quotes"))
+              .when(~F.col("__six"), F.lit("field count is not 6"))
+              .when(F.col("txn_id").isNull(), F.lit("bad txn_id"))
+              .when(F.col("account_id").isNull(), F.lit("bad account_id"))
+              .when(F.col("__category") == "", F.lit("empty category"))
+              .when(F.col("amount").isNull(), F.lit("bad amount"))
+              .when(F.col("txn_date").isNull(), F.lit("bad txn_date")))
+    return typed.select(
+        "file_name", "line_no", "line", reason.alias("reason"), "txn_id", "account_id",
+        F.col("__category").alias("category"), "merchant", "amount", "txn_date")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -86,6 +97,19 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def write_parsed(parsed: DataFrame, path: str) -> None:
+    """Store every parsed line once, split into ``status=valid`` and ``status=quarantine`` folders."""
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    parsed.withColumn("status", status).write.partitionBy("status").parquet(path)
+
+
+def stored_parsed(stored: DataFrame) -> DataFrame:
+    """Parsed lines read back from :func:`write_parsed`, with the parse's column types."""
+    return stored.select("file_name", F.col("line_no").cast("int"), "line", "reason",
+                         F.col("txn_id").cast("bigint"), F.col("account_id").cast("bigint"), "category",
+                         "merchant", F.col("amount").cast("decimal(18,2)"), F.col("txn_date").cast("date"))
+
+
 def load_transaction_files(txn_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse landed lines; return (valid typed rows, quarantined lines)."""
     parsed = parse_lines(txn_files)
