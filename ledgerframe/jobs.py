@@ -71,14 +71,23 @@ def generate_source_data(spark, tables_dir):
 
 
 def load_transaction_files(spark, tables_dir):
-    """Parse the landed lines once; store valid rows and quarantined lines as one committed version."""
+    """Parse the landed lines once, store valid rows and quarantined lines, append new files to the raw table."""
     lines = read_tables_dir(spark, tables_dir, "txn_files")
     root = _shared(spark, "loaded")
     version = published.new_version()
     landed.write_parsed(landed.parse_lines(lines), published.version_path(root, version, "parsed"))
     published.commit(spark, root, version, ["parsed"])
-    stored = spark.read.parquet(published.version_path(root, version, "parsed"))
-    return landed.valid_rows(landed.stored_parsed(stored))
+    stored = landed.stored_parsed(spark.read.parquet(published.version_path(root, version, "parsed")))
+    raw_path = f"{root}/raw_transactions"
+    try:
+        existing = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(raw_path)
+        existing.limit(1).count()
+    except Exception as exc:  # the table is created by the first load
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        existing = None
+    landed.append_to_raw(landed.valid_rows(stored), existing, raw_path)
+    return landed.valid_rows(stored)
 
 
 def incremental_fact_refresh(spark, tables_dir):
@@ -208,6 +217,9 @@ REPORTS = {
     "account_activity_span": reports.account_activity_span,
     "top_transactions": lambda wh: reports.top_transactions(wh, 10),
     "account_type_monthly_spend": reports.account_type_monthly_spend,
+    "refund_summary": reports.refund_summary,
+    "late_load_profile": reports.late_load_profile,
+    "conformed_category_spend": reports.conformed_category_spend,
     "approx_top_percentile_accounts": approx.approx_top_percentile_accounts,
     "approx_distinct_accounts_per_merchant": approx.approx_distinct_accounts_per_merchant,
     "approx_median_amount_by_category": approx.approx_median_amount_by_category,
@@ -365,3 +377,15 @@ def approx_median_amount_by_category(spark, tables_dir):
 
 def approx_monthly_active_accounts(spark, tables_dir):
     return approx.approx_monthly_active_accounts(_wh(spark, tables_dir))
+
+
+def refund_summary(spark, tables_dir):
+    return reports.refund_summary(_wh(spark, tables_dir))
+
+
+def late_load_profile(spark, tables_dir):
+    return reports.late_load_profile(_wh(spark, tables_dir))
+
+
+def conformed_category_spend(spark, tables_dir):
+    return reports.conformed_category_spend(_wh(spark, tables_dir))

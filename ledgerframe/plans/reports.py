@@ -419,3 +419,45 @@ def account_type_monthly_spend(wh: Warehouse) -> DataFrame:
     """Rounded spend and row count per (account type, month); NULL type is its own group."""
     return (wh.fact_rows("account_type").groupBy("account_type", cal.month_start(F.col("txn_date")).alias("month"))
             .agg(_spend().alias("total_spend"), F.count(F.lit(1)).alias("txn_count")).orderBy("account_type", "month"))
+
+
+def refund_summary(wh: Warehouse) -> DataFrame:
+    """Per (account, month): purchases and refunds (negative amounts) side by side, unrounded."""
+    a = _amount()
+    return _account_months(wh).agg(
+        F.count_if(a > 0).alias("purchase_count"), F.sum(F.when(a > 0, a)).alias("purchase_total"),
+        F.count_if(a < 0).alias("refund_count"), F.sum(F.when(a < 0, a)).alias("refund_total")) \
+        .orderBy("account_id", "month")
+
+
+def late_load_profile(wh: Warehouse, late_after_days: int = 3) -> DataFrame:
+    """Per load month (UTC): rows, rows loaded more than ``late_after_days`` after purchase, and the worst delay.
+
+    Reads every raw row with a purchase date; tells how late records arrive,
+    which is what a stream's lateness allowance must cover.
+    """
+    t = wh.raw_transactions.where(F.col("txn_date").isNotNull())
+    delay = F.datediff(F.to_date(F.col("loaded_at")), F.col("txn_date"))
+    per = t.groupBy(cal.month_start(F.to_date(F.col("loaded_at"))).alias("load_month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(delay > late_after_days).alias("late_rows"),
+        F.max(delay).alias("max_days_late"))
+    return per.select("load_month", "rows", "late_rows",
+                      exact_ratio(F.col("late_rows"), F.col("rows"), 2, factor=100).cast("decimal(38,2)")
+                      .alias("late_pct"), F.col("max_days_late").cast("int")).orderBy("load_month")
+
+
+def conformed_category_spend(wh: Warehouse) -> DataFrame:
+    """Rounded monthly spend per conformed category (case, width and spacing folded), with row counts.
+
+    Differently written categories ('Groceries', ' groceries') are one group
+    here.  The normal form is computed once per distinct category text and
+    joined back, broadcast only when that list is small.
+    """
+    from ledgerframe.functions.text import normalized
+    from ledgerframe.operators.joins import broadcast_if_small
+
+    f = wh.fact_rows()
+    forms = f.select("category").distinct().withColumn("category_form", normalized("category"))
+    forms = broadcast_if_small(forms, wh.broadcast_rows)
+    return (f.join(forms, "category").groupBy(cal.month_start(F.col("txn_date")).alias("month"), "category_form")
+            .agg(_spend().alias("total_spend"), F.count(F.lit(1)).alias("txn_count")).orderBy("month", "category_form"))

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe import schemas
+
 # One CSV field: runs of plain characters or complete quoted sections (possessive, no backtracking).
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+)'
 _SIX_FIELDS = "^" + ",".join([_FIELD] * 6) + "$"
@@ -114,3 +116,25 @@ def load_transaction_files(txn_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse landed lines; return (valid typed rows, quarantined lines)."""
     parsed = parse_lines(txn_files)
     return valid_rows(parsed), quarantined(parsed)
+
+
+def append_to_raw(valid: DataFrame, existing: DataFrame | None, path: str) -> int:
+    """Append valid parsed rows to a stored raw-transactions table at ``path``; return rows appended.
+
+    Rows take ``source_file`` = the landed file's name and ``loaded_at`` = the
+    load time.  Files whose name is already in the table are skipped, so
+    loading the same landing again adds nothing.
+    """
+    rows = valid.select(*[F.col(c) for c in FIELDS], F.current_timestamp().alias("loaded_at"),
+                        F.col("file_name").alias("source_file"))
+    if existing is not None:
+        done = existing.select(F.col("source_file")).distinct()
+        rows = rows.join(done, "source_file", "left_anti")
+    rows = rows.select(*schemas.columns("raw_transactions")).cache()
+    try:
+        n = rows.count()
+        if n:
+            rows.write.mode("append").parquet(path)
+    finally:
+        rows.unpersist()
+    return n

@@ -102,3 +102,16 @@ def test_parser_on_landed_tables(spark, data_dir):
     want = sorted(filter(None, (reference_parse(*r) for r in rows)), key=lambda r: (r[0], r[1]))
     got = sorted((tuple(r) for r in valid.collect()), key=lambda r: (r[0], r[1]))
     assert got == want
+
+
+def test_append_to_raw_loads_each_file_once(spark, scratch):
+    from ledgerframe.sources.landed import append_to_raw
+
+    rows = [(f, i + 1, line) for f, lines in LINES for i, line in enumerate(lines)]
+    valid, _ = load_transaction_files(spark.createDataFrame(rows, schemas.TXN_FILES))
+    path = f"{scratch}/raw"
+    first = append_to_raw(valid, None, path)
+    table = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path)
+    assert first == valid.count() and table.count() == first
+    assert append_to_raw(valid, table, path) == 0
+    assert spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path).count() == first

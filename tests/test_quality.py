@@ -105,3 +105,20 @@ def test_dedupe_is_idempotent(spark, data_dir):
     twice = audits.dedupe_transactions(once)
     assert Counter(once.collect()) == Counter(twice.collect())
     assert once.count() == raw.select("txn_id").distinct().count()
+
+
+def test_conformed_category_spend_folds_spellings(spark, data_dir):
+    from ledgerframe.plans import reports
+
+    wh = Warehouse.from_dir(spark, f"{data_dir}/odd")
+    got = {(r.month, r.category_form): (r.total_spend, r.txn_count) for r in reports.conformed_category_spend(wh).collect()}
+    want = {}
+    for r in wh.fact_rows().select("txn_date", "category", "amount").collect():
+        key = (r.txn_date.replace(day=1), _nf(r.category))
+        total, count = want.get(key, (None, 0))
+        if r.amount is not None:
+            total = (total or Decimal(0)) + r.amount
+        want[key] = (total, count + 1)
+    from decimal import ROUND_HALF_UP
+    want = {k: (t.quantize(Decimal(1), rounding=ROUND_HALF_UP) if t is not None else None, n) for k, (t, n) in want.items()}
+    assert got == want
