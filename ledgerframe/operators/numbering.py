@@ -96,6 +96,38 @@ def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequenc
     return out.drop(_PART, _IDX, _LOCAL, "__lf_first", "__lf_carry")
 
 
+def with_previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str,
+                            name: str) -> DataFrame:
+    """Add ``name`` = ``value`` of the previous row in the same group of ``keys``, in ``order`` (NULL for the first).
+
+    The equivalent of ``lag(value).over(Window.partitionBy(keys).orderBy(order))``
+    for groups of any size.  Inside each sorted range the previous row is a
+    local ``lag``; the first row of a range takes the last row of the
+    preceding non-empty range when both belong to the same group.  No join
+    of the data with itself is needed.
+    """
+    ranged = _ordered_positions(df, [*keys, *order])
+    group = F.struct(*[F.col(k) for k in keys])
+    piece = Window.partitionBy(_PART, *keys).orderBy(_IDX)
+    local = ranged.withColumn("__lf_prev", F.lag(F.col(value)).over(piece)) \
+        .withColumn("__lf_first", F.row_number().over(piece) == 1)
+    ends = ranged.groupBy(_PART).agg(
+        F.min_by(group, _IDX).alias("__lf_first_key"),
+        F.max_by(group, _IDX).alias("__lf_last_key"),
+        F.max_by(F.col(value), _IDX).alias("__lf_last_value"))
+    before = Window.orderBy(_PART)
+    carry = ends.select(
+        _PART, "__lf_first_key",
+        F.lag("__lf_last_key").over(before).alias("__lf_prev_key"),
+        F.lag("__lf_last_value").over(before).alias("__lf_prev_value"))
+    carry = carry.where(F.col("__lf_prev_key").eqNullSafe(F.col("__lf_first_key"))).select(
+        _PART, "__lf_first_key", "__lf_prev_value")
+    joined = local.join(F.broadcast(carry), _PART, "left")
+    from_before = F.col("__lf_first") & group.eqNullSafe(F.col("__lf_first_key"))
+    out = joined.withColumn(name, F.when(from_before, F.col("__lf_prev_value")).otherwise(F.col("__lf_prev")))
+    return out.drop(_PART, _IDX, "__lf_prev", "__lf_first", "__lf_first_key", "__lf_prev_value")
+
+
 def with_dense_rank(df: DataFrame, value: str, name: str = "dense_rank", descending: bool = True) -> DataFrame:
     """Dense rank of ``value`` over the whole table (equal values share a rank; NULL ranks last)."""
     level = F.col("__lf_level")

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions import calendar as cal
 from ledgerframe.functions.money import exact_mean, exact_ratio, round_whole, safe_pct
-from ledgerframe.operators.numbering import (ntile_bucket, with_dense_rank, with_row_number,
-                                             with_row_number_in_groups)
+from ledgerframe.operators.numbering import (ntile_bucket, with_dense_rank, with_previous_in_groups,
+                                             with_row_number, with_row_number_in_groups)
 from ledgerframe.plans.warehouse import Warehouse
 
 def _amount() -> Column:
@@ -147,18 +147,15 @@ def transaction_deltas(wh: Warehouse) -> DataFrame:
     """Each fact row's rounded amount and its difference from the account's previous row by date, then txn_id.
 
     Rows tied on date and txn_id (copies) are further ordered by amount, NULL
-    last, so repeated runs agree.  The previous row is found by numbering rows
-    within each account (no hot group in one task) and joining row k to row
-    k-1 on (account_id, k).
+    last, so repeated runs agree.  The previous amount comes from the
+    distributed per-group lag, so a hot account is spread over many tasks and
+    the fact is never joined with itself.
     """
     f = wh.fact_rows().select("account_id", "txn_id", "txn_date", "amount")
     order = [F.col("txn_date").asc(), F.col("txn_id").asc(), F.col("amount").asc_nulls_last()]
-    seq = with_row_number_in_groups(f, ["account_id"], order, "__seq")
-    prev = seq.select(F.col("account_id").alias("__acct"), (F.col("__seq") + 1).alias("__next"),
-                      F.col("amount").alias("__prev_amount"))
-    joined = seq.join(prev, (seq["account_id"] == prev["__acct"]) & (seq["__seq"] == prev["__next"]), "left")
+    withprev = with_previous_in_groups(f, ["account_id"], order, "amount", "__prev_amount")
     previous = F.coalesce(F.col("__prev_amount"), F.lit(0))
-    return joined.select(
+    return withprev.select(
         "account_id", F.col("txn_date").alias("full_date"),
         round_whole(F.col("amount")).alias("amount"),
         round_whole(F.col("amount") - previous).alias("diff"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import exact_mean, exact_ratio
 from ledgerframe.operators.dedupe import first_per_key
-from ledgerframe.operators.numbering import (ntile_bucket, with_dense_rank, with_row_number,
-                                             with_row_number_in_groups)
+from ledgerframe.operators.numbering import (ntile_bucket, with_dense_rank, with_previous_in_groups,
+                                             with_row_number, with_row_number_in_groups)
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +93,19 @@ def test_first_per_key_prefers_earliest_then_nulls_first(spark):
     df = spark.createDataFrame([(1, 2, "b"), (1, 1, "z"), (1, 1, None), (2, 5, "a")], "k int, t int, s string")
     got = {r.k: (r.t, r.s) for r in first_per_key(df, ["k"], ["t"]).collect()}
     assert got == {1: (1, None), 2: (5, "a")}
+
+
+def test_previous_in_groups_matches_lag(spark, skewed):
+    out = with_previous_in_groups(skewed, ["g"], [F.col("v").asc_nulls_last(), F.col("id")], "v", "prev").toPandas()
+    con = duckdb.connect()
+    con.register("t", skewed.toPandas())
+    want = con.execute("SELECT id, lag(v) OVER (PARTITION BY g ORDER BY v ASC NULLS LAST, id) AS prev FROM t").fetchdf()
+    merged = out.merge(want, on="id", suffixes=("", "_want"))
+    assert len(merged) == 3000
+    assert ((merged.prev == merged.prev_want) | (merged.prev.isna() & merged.prev_want.isna())).all()
+
+
+def test_previous_in_groups_across_every_range(spark):
+    df = spark.range(0, 4000, numPartitions=6).select(F.lit(1).alias("g"), F.col("id"))
+    out = {r.id: r.prev for r in with_previous_in_groups(df, ["g"], [F.col("id")], "id", "prev").collect()}
+    assert out[0] is None and all(out[i] == i - 1 for i in range(1, 4000))
