@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions import calendar as cal
 from ledgerframe.plans.reports import account_totals
-from ledgerframe.plans.warehouse import Warehouse
+from ledgerframe.plans.warehouse import Warehouse, rows
 
 # Relative standard deviation of the distinct-count sketch: about 1% error.
 DISTINCT_RSD = 0.01
@@ -23,15 +23,17 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_accounts_per_merchant(wh: Warehouse) -> DataFrame:
     """Per (merchant, category): exact row count and estimated distinct accounts."""
-    return wh.fact_rows().groupBy(F.col("merchant").alias("merchant_name"), "category").agg(
-        F.count(F.lit(1)).alias("txn_count"),
+    p = wh.fact_partials([F.col("merchant").alias("merchant_name"), "category", "account_id"])
+    return p.groupBy("merchant_name", "category").agg(
+        rows().alias("txn_count"),
         F.approx_count_distinct("account_id", DISTINCT_RSD).alias("approx_accounts")).orderBy("merchant_name", "category")
 
 
 def approx_monthly_active_accounts(wh: Warehouse) -> DataFrame:
     """Per month: exact row count and estimated distinct active accounts."""
-    return wh.fact_rows().groupBy(cal.month_start(F.col("txn_date")).alias("month")).agg(
-        F.count(F.lit(1)).alias("txn_count"),
+    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month"), "account_id"])
+    return p.groupBy("month").agg(
+        rows().alias("txn_count"),
         F.approx_count_distinct("account_id", DISTINCT_RSD).alias("active_accounts")).orderBy("month")
 
 

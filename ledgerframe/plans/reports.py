@@ -29,7 +29,7 @@ from ledgerframe.functions import calendar as cal
 from ledgerframe.functions.money import exact_mean, exact_ratio, round_whole, safe_pct
 from ledgerframe.operators.numbering import (ntile_bucket, with_dense_rank, with_previous_in_groups,
                                              with_row_number, with_row_number_in_groups)
-from ledgerframe.plans.warehouse import Warehouse
+from ledgerframe.plans.warehouse import Warehouse, amounts, largest, rows, total
 
 def _amount() -> Column:
     return F.col("amount")
@@ -72,16 +72,17 @@ def account_summary(wh: Warehouse) -> DataFrame:
 
 def spend_by_account_type_quarter(wh: Warehouse, year: int | None = 2024) -> DataFrame:
     """Rounded spend per (account type, quarter) of one year; each fact row carries its own account row's type."""
-    f = wh.fact_rows("account_type").where(cal.in_year(F.col("txn_date"), year))
-    return (f.groupBy("account_type", cal.quarter_label(F.col("txn_date")).alias("quarter"))
-            .agg(_spend().alias("total_spend"))
+    p = wh.fact_partials([cal.quarter_label(F.col("txn_date")).alias("quarter")], "account_type",
+                         where=cal.in_year(F.col("txn_date"), year))
+    return (p.groupBy("account_type", "quarter").agg(round_whole(total()).alias("total_spend"))
             .orderBy("quarter", F.col("total_spend").desc_nulls_last(), "account_type"))
 
 
 def merchant_totals(wh: Warehouse) -> DataFrame:
     """Per (merchant, category) over fact rows: count, unrounded sum and count of non-null amounts."""
-    return wh.fact_rows().groupBy(F.col("merchant").alias("merchant_name"), "category").agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum(_amount()).alias("total"), F.count(_amount()).alias("n_amounts"))
+    p = wh.fact_partials([F.col("merchant").alias("merchant_name"), "category"])
+    return p.groupBy("merchant_name", "category").agg(
+        rows().alias("txn_count"), total().alias("total"), amounts().alias("n_amounts"))
 
 
 def _with_merchant_id(df: DataFrame, wh: Warehouse) -> DataFrame:
@@ -115,9 +116,9 @@ def month_name_trend(wh: Warehouse, year: int | None = 2024) -> DataFrame:
     A previous total of exactly zero raises a division error, as the plain
     division of the original report does.
     """
-    f = wh.fact_rows().where(cal.in_year(F.col("txn_date"), year))
-    monthly = f.groupBy(F.month("txn_date").alias("month_number"), cal.month_name(F.col("txn_date")).alias("month_name")) \
-        .agg(_spend().alias("total_spend"))
+    p = wh.fact_partials([F.month("txn_date").alias("month_number"), cal.month_name(F.col("txn_date")).alias("month_name")],
+                         where=cal.in_year(F.col("txn_date"), year))
+    monthly = p.groupBy("month_number", "month_name").agg(round_whole(total()).alias("total_spend"))
     withprev = monthly.withColumn("prev_month_spend", _period_change(monthly, ["month_number"]))
     pct = exact_ratio(F.col("total_spend") - F.col("prev_month_spend"), F.col("prev_month_spend"), 1, factor=100)
     return withprev.orderBy("month_number").select(
@@ -162,7 +163,8 @@ def transaction_deltas(wh: Warehouse) -> DataFrame:
 
 
 def _monthly(wh: Warehouse) -> DataFrame:
-    return wh.fact_rows().groupBy(cal.month_start(F.col("txn_date")).alias("month")).agg(_spend().alias("total_spend"))
+    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month")])
+    return p.groupBy("month").agg(round_whole(total()).alias("total_spend"))
 
 
 def monthly_spend(wh: Warehouse) -> DataFrame:
@@ -173,13 +175,13 @@ def monthly_spend(wh: Warehouse) -> DataFrame:
 def spend_by_weekday(wh: Warehouse) -> DataFrame:
     """Rounded fact spend per weekday, numbered Sunday = 1 ... Saturday = 7."""
     d = F.col("txn_date")
-    return (wh.fact_rows().groupBy(cal.weekday_sunday1(d).alias("day_of_week"), cal.day_name(d).alias("day_name"))
-            .agg(_spend().alias("total_spend")).orderBy("day_of_week"))
+    p = wh.fact_partials([cal.weekday_sunday1(d).alias("day_of_week"), cal.day_name(d).alias("day_name")])
+    return p.groupBy("day_of_week", "day_name").agg(round_whole(total()).alias("total_spend")).orderBy("day_of_week")
 
 
 def _merchant_name_ranking(wh: Warehouse, count_name: str) -> DataFrame:
-    per = wh.fact_rows().groupBy(F.col("merchant").alias("merchant_name")).agg(
-        F.sum(_amount()).alias("__sum"), F.count(F.lit(1)).alias(count_name))
+    per = wh.fact_partials([F.col("merchant").alias("merchant_name")]).groupBy("merchant_name").agg(
+        total().alias("__sum"), rows().alias(count_name))
     ranked = with_dense_rank(per, "__sum", "dense_rnk")
     return ranked.select("merchant_name", round_whole(F.col("__sum")).alias("total_spend"), count_name,
                          F.col("dense_rnk").cast("int"))
@@ -213,7 +215,7 @@ def month_over_month(wh: Warehouse) -> DataFrame:
 
 def account_totals(wh: Warehouse) -> DataFrame:
     """Per account over fact rows: rounded total spend and the unrounded sum."""
-    return wh.fact_rows().groupBy("account_id").agg(F.sum(_amount()).alias("__sum")) \
+    return wh.fact_partials(["account_id"]).groupBy("account_id").agg(total().alias("__sum")) \
         .withColumn("total_spend", round_whole(F.col("__sum")))
 
 
@@ -235,7 +237,7 @@ def top_percentile_accounts(wh: Warehouse, buckets: int = 100, keep: int = 20) -
 
 def category_summary(wh: Warehouse) -> DataFrame:
     """Rounded total and rounded exact mean of fact spend per exact category text."""
-    per = wh.fact_rows().groupBy("category").agg(F.sum(_amount()).alias("__sum"), F.count(_amount()).alias("__n"))
+    per = wh.fact_partials(["category"]).groupBy("category").agg(total().alias("__sum"), amounts().alias("__n"))
     return per.select("category", round_whole(F.col("__sum")).alias("total_spend"),
                       exact_mean(F.col("__sum"), F.col("__n"), 0).cast("decimal(27,0)").alias("avg_txn_amount")) \
         .orderBy(F.col("total_spend").desc_nulls_last(), "category")
@@ -243,26 +245,29 @@ def category_summary(wh: Warehouse) -> DataFrame:
 
 def active_accounts(wh: Warehouse, more_than: int = 50) -> DataFrame:
     """Accounts with more than ``more_than`` fact rows, with the count and rounded spend."""
-    per = wh.fact_rows().groupBy("account_id").agg(F.count(F.lit(1)).alias("total_count"), _spend().alias("total_spend"))
+    per = wh.fact_partials(["account_id"]).groupBy("account_id").agg(
+        rows().alias("total_count"), round_whole(total()).alias("total_spend"))
     return per.where(F.col("total_count") > more_than).orderBy(F.col("total_spend").desc_nulls_last(), "account_id")
 
 
 def top_accounts_per_category(wh: Warehouse, n: int = 3) -> DataFrame:
     """Per category, the accounts in the top ``n`` dense-rank levels of rounded spend, ties kept."""
-    per = wh.fact_rows().groupBy("account_id", "category").agg(_spend().alias("total_spend"))
+    per = wh.fact_partials(["account_id", "category"]).groupBy("account_id", "category").agg(
+        round_whole(total()).alias("total_spend"))
     ranked = per.withColumn("rnk", F.dense_rank().over(
         Window.partitionBy("category").orderBy(F.col("total_spend").desc_nulls_last())))
     return ranked.where(F.col("rnk") <= n).select("account_id", "category", "total_spend", F.col("rnk").cast("int")) \
         .orderBy("category", "rnk", "account_id")
 
 
-def _account_months(wh: Warehouse) -> DataFrame:
-    return wh.fact_rows().groupBy("account_id", cal.month_start(F.col("txn_date")).alias("month"))
+def _account_months(wh: Warehouse):
+    p = wh.fact_partials(["account_id", cal.month_start(F.col("txn_date")).alias("month")])
+    return p.groupBy("account_id", "month")
 
 
 def peak_month_per_account(wh: Warehouse) -> DataFrame:
     """Each account's months whose rounded total is its largest (every month if all totals are NULL)."""
-    per = _account_months(wh).agg(_spend().alias("total_spend"))
+    per = _account_months(wh).agg(round_whole(total()).alias("total_spend"))
     ranked = per.withColumn("rnk", F.dense_rank().over(
         Window.partitionBy("account_id").orderBy(F.col("total_spend").desc_nulls_last())))
     return ranked.where(F.col("rnk") == 1).select("account_id", "month", "total_spend", F.col("rnk").cast("int")) \
@@ -281,7 +286,7 @@ def spending_tiers(wh: Warehouse, high: int = 10000, medium: int = 3000) -> Data
     The lifetime sum is a window over the account's per-category totals (a
     handful of rows per account), so the fact is read once.
     """
-    per = wh.fact_rows().groupBy("account_id", "category").agg(F.sum(_amount()).alias("__cat"))
+    per = wh.fact_partials(["account_id", "category"]).groupBy("account_id", "category").agg(total().alias("__cat"))
     lifetime = F.sum("__cat").over(Window.partitionBy("account_id"))
     return (per.withColumn("spending_level", _tier(lifetime, high, medium))
             .select("account_id", "spending_level", "category", round_whole(F.col("__cat")).alias("category_total"))
@@ -290,16 +295,16 @@ def spending_tiers(wh: Warehouse, high: int = 10000, medium: int = 3000) -> Data
 
 def running_monthly_spend(wh: Warehouse) -> DataFrame:
     """Each account's rounded monthly spend and a cumulative total of those rounded totals."""
-    per = _account_months(wh).agg(_spend().alias("total_spend"))
+    per = _account_months(wh).agg(round_whole(total()).alias("total_spend"))
     w = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.withColumn("running_total", F.sum("total_spend").over(w)).orderBy("account_id", "month")
 
 
 def peak_day_per_account_type(wh: Warehouse, year: int | None = 2024) -> DataFrame:
     """For each account type, the day(s) of a year with the largest unrounded spend, with total and count."""
-    f = wh.fact_rows("account_type").where(cal.in_year(F.col("txn_date"), year))
-    per = f.groupBy("account_type", F.col("txn_date").alias("full_date")).agg(
-        F.sum(_amount()).alias("total_spend"), F.count(F.lit(1)).alias("txn_count"))
+    p = wh.fact_partials([F.col("txn_date").alias("full_date")], "account_type",
+                         where=cal.in_year(F.col("txn_date"), year))
+    per = p.groupBy("account_type", "full_date").agg(total().alias("total_spend"), rows().alias("txn_count"))
     ranked = per.withColumn("__r", F.rank().over(
         Window.partitionBy("account_type").orderBy(F.col("total_spend").desc_nulls_last())))
     return ranked.where(F.col("__r") == 1).drop("__r").orderBy("account_type", "full_date")
@@ -309,20 +314,21 @@ def peak_day_per_account_type(wh: Warehouse, year: int | None = 2024) -> DataFra
 
 def daily_spend(wh: Warehouse) -> DataFrame:
     """Unrounded fact spend and row count per purchase day."""
-    return wh.fact_rows().groupBy(F.col("txn_date").alias("full_date")).agg(
-        F.sum(_amount()).alias("total_spend"), F.count(F.lit(1)).alias("txn_count")).orderBy("full_date")
+    p = wh.fact_partials([F.col("txn_date").alias("full_date")])
+    return p.groupBy("full_date").agg(total().alias("total_spend"), rows().alias("txn_count")).orderBy("full_date")
 
 
 def monthly_category_spend(wh: Warehouse) -> DataFrame:
     """Rounded spend and row count per (month, category)."""
-    return (wh.fact_rows().groupBy(cal.month_start(F.col("txn_date")).alias("month"), "category")
-            .agg(_spend().alias("total_spend"), F.count(F.lit(1)).alias("txn_count")).orderBy("month", "category"))
+    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month"), "category"])
+    return (p.groupBy("month", "category").agg(round_whole(total()).alias("total_spend"), rows().alias("txn_count"))
+            .orderBy("month", "category"))
 
 
 def category_month_over_month(wh: Warehouse) -> DataFrame:
     """Within each category: rounded monthly spend, previous present month (0 first), change and safe % change."""
-    per = wh.fact_rows().groupBy("category", cal.month_start(F.col("txn_date")).alias("month")).agg(
-        _spend().alias("total_spend"))
+    p = wh.fact_partials(["category", cal.month_start(F.col("txn_date")).alias("month")])
+    per = p.groupBy("category", "month").agg(round_whole(total()).alias("total_spend"))
     out = _change_columns(per, ["month"], ["category"], "prev_month_spend", "mom_change", zero_first=True)
     return out.select("category", "month", "total_spend", "prev_month_spend", "mom_change", "pct_change") \
         .orderBy("category", "month")
@@ -330,8 +336,8 @@ def category_month_over_month(wh: Warehouse) -> DataFrame:
 
 def account_monthly_statement(wh: Warehouse) -> DataFrame:
     """Per (account, month): count, unrounded spend, largest amount, and the unrounded running total."""
-    per = _account_months(wh).agg(F.count(F.lit(1)).alias("txn_count"), F.sum(_amount()).alias("total_spend"),
-                                  F.max(_amount()).alias("largest_amount"))
+    per = _account_months(wh).agg(rows().alias("txn_count"), total().alias("total_spend"),
+                                  largest().alias("largest_amount"))
     w = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.withColumn("running_total", F.sum("total_spend").over(w)).orderBy("account_id", "month")
 
@@ -339,8 +345,8 @@ def account_monthly_statement(wh: Warehouse) -> DataFrame:
 def quarter_over_quarter(wh: Warehouse) -> DataFrame:
     """Rounded spend per (year, quarter), previous present quarter (NULL first), change and safe % change."""
     d = F.col("txn_date")
-    per = wh.fact_rows().groupBy(F.year(d).alias("year"), cal.quarter_label(d).alias("quarter")).agg(
-        _spend().alias("total_spend"))
+    p = wh.fact_partials([F.year(d).alias("year"), cal.quarter_label(d).alias("quarter")])
+    per = p.groupBy("year", "quarter").agg(round_whole(total()).alias("total_spend"))
     out = _change_columns(per, ["year", "quarter"], None, "prev_quarter_spend", "qoq_change", zero_first=False)
     return out.select("year", "quarter", "total_spend", "prev_quarter_spend", "qoq_change", "pct_change") \
         .orderBy("year", "quarter")
@@ -360,8 +366,8 @@ def year_over_year_monthly(wh: Warehouse) -> DataFrame:
 def weekend_weekday_spend(wh: Warehouse) -> DataFrame:
     """Per (year, weekend flag): rows, rounded spend, calendar days of that kind, and unrounded spend per day."""
     d = F.col("txn_date")
-    per = wh.fact_rows().groupBy(F.year(d).alias("year"), cal.is_weekend(d).alias("is_weekend")).agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum(_amount()).alias("__sum"))
+    p = wh.fact_partials([F.year(d).alias("year"), cal.is_weekend(d).alias("is_weekend")])
+    per = p.groupBy("year", "is_weekend").agg(rows().alias("txn_count"), total().alias("__sum"))
     days = wh.dim_date().groupBy("year", "is_weekend").agg(F.count(F.lit(1)).alias("calendar_days"))
     joined = per.join(F.broadcast(days), ["year", "is_weekend"])
     return joined.select(
@@ -372,7 +378,8 @@ def weekend_weekday_spend(wh: Warehouse) -> DataFrame:
 
 def account_category_share(wh: Warehouse) -> DataFrame:
     """Each account's unrounded spend per category and its % share of the account's total (2 decimals)."""
-    per = wh.fact_rows().groupBy("account_id", "category").agg(F.sum(_amount()).alias("category_total"))
+    per = wh.fact_partials(["account_id", "category"]).groupBy("account_id", "category").agg(
+        total().alias("category_total"))
     whole = F.sum("category_total").over(Window.partitionBy("account_id"))
     return per.withColumn("__whole", whole).select(
         "account_id", "category", "category_total",
@@ -398,9 +405,10 @@ def spending_tier_counts(wh: Warehouse, high: int = 10000, medium: int = 3000) -
 
 def account_activity_span(wh: Warehouse) -> DataFrame:
     """Each account's first and last purchase dates, distinct active days and row count."""
-    return wh.fact_rows().groupBy("account_id").agg(
+    p = wh.fact_partials(["account_id", "txn_date"])
+    return p.groupBy("account_id").agg(
         F.min("txn_date").alias("first_txn_date"), F.max("txn_date").alias("last_txn_date"),
-        F.count_distinct("txn_date").alias("active_days"), F.count(F.lit(1)).alias("txn_count")).orderBy("account_id")
+        F.count_distinct("txn_date").alias("active_days"), rows().alias("txn_count")).orderBy("account_id")
 
 
 def top_transactions(wh: Warehouse, n: int = 10) -> DataFrame:
@@ -414,14 +422,16 @@ def top_transactions(wh: Warehouse, n: int = 10) -> DataFrame:
 
 def account_type_monthly_spend(wh: Warehouse) -> DataFrame:
     """Rounded spend and row count per (account type, month); NULL type is its own group."""
-    return (wh.fact_rows("account_type").groupBy("account_type", cal.month_start(F.col("txn_date")).alias("month"))
-            .agg(_spend().alias("total_spend"), F.count(F.lit(1)).alias("txn_count")).orderBy("account_type", "month"))
+    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month")], "account_type")
+    return (p.groupBy("account_type", "month").agg(round_whole(total()).alias("total_spend"), rows().alias("txn_count"))
+            .orderBy("account_type", "month"))
 
 
 def refund_summary(wh: Warehouse) -> DataFrame:
     """Per (account, month): purchases and refunds (negative amounts) side by side, unrounded."""
     a = _amount()
-    return _account_months(wh).agg(
+    per = wh.fact_rows().groupBy("account_id", cal.month_start(F.col("txn_date")).alias("month"))
+    return per.agg(
         F.count_if(a > 0).alias("purchase_count"), F.sum(F.when(a > 0, a)).alias("purchase_total"),
         F.count_if(a < 0).alias("refund_count"), F.sum(F.when(a < 0, a)).alias("refund_total")) \
         .orderBy("account_id", "month")
@@ -453,8 +463,10 @@ def conformed_category_spend(wh: Warehouse) -> DataFrame:
     from ledgerframe.functions.text import normalized
     from ledgerframe.operators.joins import broadcast_if_small
 
-    f = wh.fact_rows()
-    forms = f.select("category").distinct().withColumn("category_form", normalized("category"))
+    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month"), "category"])
+    per = p.groupBy("month", "category").agg(total().alias("__sum"), rows().alias("__rows"))
+    forms = per.select("category").distinct().withColumn("category_form", normalized("category"))
     forms = broadcast_if_small(forms, wh.broadcast_rows)
-    return (f.join(forms, "category").groupBy(cal.month_start(F.col("txn_date")).alias("month"), "category_form")
-            .agg(_spend().alias("total_spend"), F.count(F.lit(1)).alias("txn_count")).orderBy("month", "category_form"))
+    return (per.join(forms, "category").groupBy("month", "category_form")
+            .agg(round_whole(F.sum("__sum").cast("decimal(28,2)")).alias("total_spend"),
+                 F.sum("__rows").cast("long").alias("txn_count")).orderBy("month", "category_form"))

@@ -17,6 +17,7 @@ reports that print ``merchant_id``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +69,32 @@ def build_dim_account(raw_accounts: DataFrame) -> DataFrame:
     return raw_accounts.select("account_id", "account_name", "account_type")
 
 
+def _partials() -> list[Column]:
+    a = F.col("amount")
+    return [F.sum(a).alias("__sum"), F.count(F.lit(1)).alias("__rows"), F.count(a).alias("__amounts"),
+            F.max(a).alias("__max")]
+
+
+def total() -> Column:
+    """Sum of amounts combined from :meth:`Warehouse.fact_partials` (NULL when every amount is NULL)."""
+    return F.sum("__sum").cast("decimal(28,2)")
+
+
+def rows() -> Column:
+    """Fact rows combined from partials."""
+    return F.sum("__rows").cast("long")
+
+
+def amounts() -> Column:
+    """Non-null amounts combined from partials."""
+    return F.sum("__amounts").cast("long")
+
+
+def largest() -> Column:
+    """Largest amount combined from partials."""
+    return F.max("__max")
+
+
 def in_span(d: Column, start: dt.date, end: dt.date) -> Column:
     return d.between(F.lit(start), F.lit(end))
 
@@ -116,13 +143,41 @@ class Warehouse:
         return t.where(F.col("merchant").isNotNull() & F.col("category").isNotNull()
                        & in_span(F.col("txn_date"), self.start, self.end) & F.col("account_id").isNotNull())
 
+    def accounts_are_small(self) -> bool:
+        """Whether the accounts fit the broadcast bound (one cheap count, remembered)."""
+        if "accounts_small" not in self._cache:
+            n = self.raw_accounts.where(F.col("account_id").isNotNull()).count()
+            self._cache["accounts_small"] = n <= self.broadcast_rows
+        return self._cache["accounts_small"]
+
     def account_keys(self, *columns: str) -> DataFrame:
         """Account rows to join facts to: one per raw account row, so repeats multiply as in the model."""
-        key = tuple(columns)
-        if ("accounts", key) not in self._cache:
-            accounts = self.raw_accounts.where(F.col("account_id").isNotNull()).select("account_id", *columns)
-            self._cache[("accounts", key)] = broadcast_if_small(accounts, self.broadcast_rows)
-        return self._cache[("accounts", key)]
+        accounts = self.raw_accounts.where(F.col("account_id").isNotNull()).select("account_id", *columns)
+        return F.broadcast(accounts) if self.accounts_are_small() else accounts
+
+    def fact_partials(self, by: Sequence[Column | str], *account_columns: str, where: Column | None = None) -> DataFrame:
+        """Partial aggregates of fact rows per ``by`` (named columns) and ``account_columns``.
+
+        Columns ``__sum`` (sum of amounts), ``__rows``, ``__amounts`` (non-null
+        amounts) and ``__max``; callers group again by the same keys and combine
+        them (:func:`total`, :func:`rows`, :func:`amounts`, :func:`largest`).
+
+        With broadcastable accounts, rows are joined map-side and aggregated
+        once.  Otherwise raw rows are first aggregated per (account, keys) and
+        only those partials meet the accounts in a shuffle join: a hot account
+        arrives as a few rows, and joining partials to repeated account rows
+        multiplies them exactly as joining the rows would.
+        """
+        cols = [F.col(b) if isinstance(b, str) else b for b in by]
+        t = self.reachable_transactions()
+        if where is not None:
+            t = t.where(where)
+        if self.accounts_are_small():
+            return t.join(self.account_keys(*account_columns), "account_id").groupBy(*cols, *account_columns) \
+                .agg(*_partials())
+        keyed = t.groupBy(F.col("account_id").alias("__acct"), *cols).agg(*_partials())
+        accounts = self.account_keys(*account_columns).withColumnRenamed("account_id", "__acct")
+        return keyed.join(accounts, "__acct").drop("__acct")
 
     def fact_rows(self, *account_columns: str) -> DataFrame:
         """Fact rows with natural keys: txn_id, account_id, category, merchant, amount, txn_date (+ account columns)."""
