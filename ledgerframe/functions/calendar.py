@@ -58,6 +58,11 @@ def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def in_year(d: Column, year: int | None) -> Column:
     """Dates of one calendar year, as a range so the scan can prune row groups."""
     if year is None:

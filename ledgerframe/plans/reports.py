@@ -444,8 +444,9 @@ def late_load_profile(wh: Warehouse, late_after_days: int = 3) -> DataFrame:
     which is what a stream's lateness allowance must cover.
     """
     t = wh.raw_transactions.where(F.col("txn_date").isNotNull())
-    delay = F.datediff(F.to_date(F.col("loaded_at")), F.col("txn_date"))
-    per = t.groupBy(cal.month_start(F.to_date(F.col("loaded_at"))).alias("load_month")).agg(
+    load_day = cal.utc_date(F.col("loaded_at"))
+    delay = F.datediff(load_day, F.col("txn_date"))
+    per = t.groupBy(cal.month_start(load_day).alias("load_month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > late_after_days).alias("late_rows"),
         F.max(delay).alias("max_days_late"))
     return per.select("load_month", "rows", "late_rows",

@@ -213,6 +213,12 @@ class Warehouse:
         return register_views(self.tables())
 
 
+def build_fact(raw_transactions: DataFrame, raw_accounts: DataFrame, start: dt.date = schemas.SPAN_START,
+               end: dt.date = schemas.SPAN_END) -> DataFrame:
+    """``fct_transactions`` built from the raw tables: surrogate keys for account, merchant and date."""
+    return Warehouse(raw_transactions, raw_accounts, start, end).fact()
+
+
 WAREHOUSE_TABLES = ["raw_transactions", "raw_accounts", "dim_date", "dim_merchant", "dim_account", "fct_transactions"]
 
 
