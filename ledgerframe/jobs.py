@@ -77,7 +77,7 @@ def load_transaction_files(spark, tables_dir):
     version = published.new_version()
     landed.write_parsed(landed.parse_lines(lines), published.version_path(root, version, "parsed"))
     published.commit(spark, root, version, ["parsed"])
-    stored = landed.stored_parsed(spark.read.parquet(published.version_path(root, version, "parsed")))
+    stored = landed.stored_parsed(spark, published.version_path(root, version, "parsed"))
     raw_path = f"{root}/raw_transactions"
     try:
         existing = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(raw_path)

@@ -91,6 +91,13 @@ PARSED_TRANSACTION_LINES = T.StructType(
     + list(TRANSACTION_FILE.fields)
 )
 
+# Every parsed landed line: location, text, reason (NULL when valid) and the typed fields.
+PARSED_LINES = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
+    + list(TRANSACTION_FILE.fields)
+)
+
 TABLES = {
     "raw_transactions": RAW_TRANSACTIONS,
     "raw_accounts": RAW_ACCOUNTS,

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerframe import schemas
 
@@ -105,11 +106,10 @@ def write_parsed(parsed: DataFrame, path: str) -> None:
     parsed.withColumn("status", status).write.partitionBy("status").parquet(path)
 
 
-def stored_parsed(stored: DataFrame) -> DataFrame:
-    """Parsed lines read back from :func:`write_parsed`, with the parse's column types."""
-    return stored.select("file_name", F.col("line_no").cast("int"), "line", "reason",
-                         F.col("txn_id").cast("bigint"), F.col("account_id").cast("bigint"), "category",
-                         "merchant", F.col("amount").cast("decimal(18,2)"), F.col("txn_date").cast("date"))
+def stored_parsed(spark, path: str) -> DataFrame:
+    """Parsed lines read back from :func:`write_parsed` (empty when nothing was written)."""
+    schema = T.StructType(list(schemas.PARSED_LINES.fields) + [T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(*schemas.PARSED_LINES.fieldNames())
 
 
 def load_transaction_files(txn_files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -115,3 +115,11 @@ def test_append_to_raw_loads_each_file_once(spark, scratch):
     assert first == valid.count() and table.count() == first
     assert append_to_raw(valid, table, path) == 0
     assert spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path).count() == first
+
+
+def test_empty_landing_loads_nothing(spark, scratch):
+    from ledgerframe.sources.landed import parse_lines, stored_parsed, valid_rows, write_parsed
+
+    empty = spark.createDataFrame([], schemas.TXN_FILES)
+    write_parsed(parse_lines(empty), f"{scratch}/parsed")
+    assert valid_rows(stored_parsed(spark, f"{scratch}/parsed")).count() == 0
