@@ -8,6 +8,8 @@ output under the session's shared checkpoint folder (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from ledgerframe.sources.tables import read_tables_dir, register_views
 from ledgerframe.sources.tables import scan_table as _scan_table
 
 
+# Reports written at the same time by the refresh job.
+REFRESH_THREADS = 4
+
+
 def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, tables_dir)
 
@@ -102,8 +108,16 @@ def refresh_reports(spark, tables_dir):
     root = _shared(spark, "reports")
     version = published.new_version()
     names = sorted(REPORTS)
-    for name in names:
+    wh.accounts_are_small()
+    wh.dim_merchant()
+
+    def store(name: str) -> None:
         REPORTS[name](wh).write.parquet(published.version_path(root, version, name))
+
+    # Reports are small independent jobs; submitting several at once keeps the executors busy.
+    with ThreadPoolExecutor(max_workers=REFRESH_THREADS) as pool:
+        for done in [pool.submit(store, name) for name in names]:
+            done.result()
     published.commit(spark, root, version, names)
     out = None
     for name in names:
