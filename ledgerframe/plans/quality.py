@@ -54,11 +54,22 @@ def orphan_flags(wh: Warehouse) -> DataFrame:
 
 
 def check_orphans(wh: Warehouse) -> DataFrame:
-    """Raw rows that cannot reach the fact, counted per missing dimension (a row can count several times)."""
-    return orphan_flags(wh).agg(
-        F.count_if("missing_account").alias("orphan_accounts"),
-        F.count_if("missing_merchant").alias("orphan_merchants"),
-        F.count_if("missing_date").alias("orphan_dates"))
+    """Raw rows that cannot reach the fact, counted per missing dimension (a row can count several times).
+
+    Rows are first counted per account id, so only one row per id meets the
+    accounts table; the merchant and date tests need no join at all.
+    """
+    t = wh.raw_transactions
+    per_id = t.groupBy("account_id").agg(F.count(F.lit(1)).alias("__n"))
+    ids = wh.raw_accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct() \
+        .withColumn("__lf_known", F.lit(True))
+    accounts = per_id.join(broadcast_if_small(ids, wh.broadcast_rows), "account_id", "left").agg(
+        F.coalesce(F.sum(F.when(F.col("__lf_known").isNull(), F.col("__n"))), F.lit(0)).cast("long")
+        .alias("orphan_accounts"))
+    others = t.agg(
+        F.count_if(F.col("merchant").isNull() | F.col("category").isNull()).alias("orphan_merchants"),
+        F.count_if(F.col("txn_date").isNull() | ~in_span(F.col("txn_date"), wh.start, wh.end)).alias("orphan_dates"))
+    return _side_by_side(accounts, others).select("orphan_accounts", "orphan_merchants", "orphan_dates")
 
 
 def list_orphan_transactions(wh: Warehouse) -> DataFrame:
