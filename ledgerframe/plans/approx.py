@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import calendar as cal
+from ledgerframe.operators.numbering import ntile_bucket, with_row_number
 from ledgerframe.plans.reports import account_totals
 from ledgerframe.plans.warehouse import Warehouse, rows
 
@@ -68,6 +69,12 @@ def approx_top_percentile_accounts(wh: Warehouse, buckets: int = 100, keep: int
     key = (-F.col("total_spend")).cast("double")
     cuts = valued.select(key.alias("k")).approxQuantile("k", probs, relative_error) if n_valued else []
     beyond = sum((key > F.lit(c)).cast("int") for c in cuts) if cuts else F.lit(keep)
-    bucket = F.when(F.col("total_spend").isNull(), F.lit(keep + 1)).otherwise(beyond + 1).cast("int")
-    return totals.withColumn("percentile", bucket).where(F.col("percentile") <= keep) \
-        .orderBy(F.col("total_spend").desc_nulls_last(), "account_id")
+    valued_buckets = valued.withColumn("percentile", (beyond + 1).cast("int"))
+    out = valued_buckets.where(F.col("percentile") <= keep)
+    if n_valued < ends[-1]:
+        # Accounts without a total rank last, by account id; their positions are exact.
+        unvalued = with_row_number(totals.where(F.col("total_spend").isNull()), [F.col("account_id").asc()], "__pos")
+        placed = unvalued.withColumn(
+            "percentile", ntile_bucket(F.col("__pos") + F.lit(n_valued), F.lit(n).cast("long"), buckets))
+        out = out.unionByName(placed.where(F.col("percentile") <= keep).drop("__pos"))
+    return out.orderBy(F.col("total_spend").desc_nulls_last(), "account_id")
