@@ -403,3 +403,7 @@ def late_load_profile(spark, tables_dir):
 
 def conformed_category_spend(spark, tables_dir):
     return reports.conformed_category_spend(_wh(spark, tables_dir))
+
+
+def account_type_conformance(spark, tables_dir):
+    return audits.account_type_conformance(read_tables_dir(spark, tables_dir, "raw_accounts"))

@@ -108,3 +108,24 @@ def source_file_audit(raw_transactions: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
         F.min("txn_date").alias("min_txn_date"), F.max("txn_date").alias("max_txn_date"),
         F.sum("amount").alias("total_amount")).orderBy("source_file")
+
+
+# Canonical account types, and other spellings (after normal form) that mean one of them.
+CANONICAL_ACCOUNT_TYPES = ["checking", "savings", "credit"]
+ACCOUNT_TYPE_SYNONYMS = {"chequing": "checking"}
+
+
+def account_type_conformance(raw_accounts: DataFrame) -> DataFrame:
+    """Each account_type spelling with its canonical type (NULL when it maps to none) and its row count.
+
+    The normal form (NFKC, case folding, trimmed, inner spaces collapsed) is
+    computed once per distinct spelling; spellings such as 'Checking',
+    ' credit' or 'SAVINGS' map to their canonical type.
+    """
+    per = raw_accounts.groupBy("account_type").agg(F.count(F.lit(1)).alias("accounts"))
+    form = normalized("account_type")
+    known = F.create_map(*[F.lit(x) for pair in
+                           [(t, t) for t in CANONICAL_ACCOUNT_TYPES] + list(ACCOUNT_TYPE_SYNONYMS.items())
+                           for x in pair])
+    return per.select("account_type", F.element_at(known, form).alias("canonical_type"),
+                      F.col("accounts").cast("long")).orderBy("account_type")

@@ -122,3 +122,14 @@ def test_conformed_category_spend_folds_spellings(spark, data_dir):
     from decimal import ROUND_HALF_UP
     want = {k: (t.quantize(Decimal(1), rounding=ROUND_HALF_UP) if t is not None else None, n) for k, (t, n) in want.items()}
     assert got == want
+
+
+def test_account_type_conformance(spark):
+    # Made-up account rows with spelling variants for this test.
+    accounts = spark.createDataFrame(
+        [(1, "a", "Checking"), (2, "b", " credit"), (3, "c", "SAVINGS"), (4, "d", "chequing"), (5, "e", None),
+         (6, "f", "brokerage"), (7, "g", "checking"), (8, "h", "Ｃｈｅｃｋｉｎｇ")], schemas.RAW_ACCOUNTS)
+    got = {r.account_type: (r.canonical_type, r.accounts) for r in audits.account_type_conformance(accounts).collect()}
+    assert got == {"Checking": ("checking", 1), " credit": ("credit", 1), "SAVINGS": ("savings", 1),
+                   "chequing": ("checking", 1), None: (None, 1), "brokerage": (None, 1), "checking": ("checking", 1),
+                   "Ｃｈｅｃｋｉｎｇ": ("checking", 1)}
