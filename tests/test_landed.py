@@ -86,7 +86,7 @@ def test_parser_matches_reference(spark):
     by_line = {r[2]: r for r in got}
     assert by_line[2][5] == 'Mo\'s "Best", Shawarma'
     assert by_line[3][5] is None and by_line[17][5] is None
-    data_lines = sum(1 for _, i, line in rows if i != 1 and line.rstrip("\r") != "")
+    data_lines = sum(1 for _, i, line in rows if i != 1 and (line[:-1] if line.endswith("\r") else line) != "")
     assert valid.count() + bad.count() == data_lines
     reasons = {r.line_no: r.reason for r in bad.collect()}
     assert reasons[7] == "bad amount" and reasons[12] == "bad txn_date" and reasons[17] == "bad txn_id"
@@ -123,3 +123,30 @@ def test_empty_landing_loads_nothing(spark, scratch):
     empty = spark.createDataFrame([], schemas.TXN_FILES)
     write_parsed(parse_lines(empty), f"{scratch}/parsed")
     assert valid_rows(stored_parsed(spark, f"{scratch}/parsed")).count() == 0
+
+
+def test_parser_on_random_lines(spark):
+    import random
+
+    rnd = random.Random(11)
+    pieces = ["12", "0", "007", "-", ".", "5.25", ",", ",", ",", '"', '""', " ", "\r", "a", "Ｔ", "2024-01-31",
+              "2024-02-30", "99999999999999999999", "x,y", "TX1", ""]
+
+    def good_line():
+        fields = [str(rnd.randint(0, 10**6)), str(rnd.randint(0, 10**4)), rnd.choice(["rent", "", "Dining"]),
+                  rnd.choice(["Cafe", "", '"Mo\'s ""Best"""', '"a,b"', "Big Ember Grill"]),
+                  rnd.choice(["12.5", "-3", "1.234", "N/A", " 4.00", "0.00"]),
+                  rnd.choice(["2024-01-31", "2024-02-29", "2023-02-29", "31/01/2024", "2025-12-31"])]
+        return ",".join(fields) + rnd.choice(["", "\r"])
+
+    def noise_line():
+        return "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 14)))
+
+    lines = [good_line() if rnd.random() < 0.6 else noise_line() for _ in range(3000)]
+    rows = [("fuzz.csv", 1, HEADER)] + [("fuzz.csv", i + 2, line) for i, line in enumerate(lines)]
+    valid, bad = load_transaction_files(spark.createDataFrame(rows, schemas.TXN_FILES))
+    want = sorted(filter(None, (reference_parse(*r) for r in rows)), key=lambda r: r[1])
+    got = sorted((tuple(r) for r in valid.collect()), key=lambda r: r[1])
+    assert got == want
+    non_empty = sum(1 for _, n, line in rows if n != 1 and (line[:-1] if line.endswith("\r") else line) != "")
+    assert len(got) + bad.count() == non_empty
