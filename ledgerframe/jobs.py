@@ -197,7 +197,7 @@ def source_file_audit(spark, tables_dir):
 # -- reports ------------------------------------------------------------------------------------
 
 REPORTS = {
-    "top_merchants_in_quarter": lambda wh: reports.top_merchants_in_quarter(wh, "Q3", 2024, 3),
+    "top_merchants_in_quarter": lambda wh: reports.top_merchants_in_quarter(wh, "Q3", n=3, year=2024),
     "account_summary": reports.account_summary,
     "spend_by_account_type_quarter": lambda wh: reports.spend_by_account_type_quarter(wh, 2024),
     "top_merchants_per_category": lambda wh: reports.top_merchants_per_category(wh, 2),

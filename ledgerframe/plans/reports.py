@@ -41,7 +41,7 @@ def _spend(col: Column | None = None) -> Column:
 
 # -- reports over the raw transactions ---------------------------------------------------------
 
-def top_merchants_in_quarter(wh: Warehouse, quarter: str = "Q3", year: int | None = 2024, n: int = 3) -> DataFrame:
+def top_merchants_in_quarter(wh: Warehouse, quarter: str = "Q3", n: int = 3, year: int | None = 2024) -> DataFrame:
     """Top ``n`` (merchant, category) pairs by rounded spend in one quarter, over raw transactions.
 
     Accounts are not checked.  Ties are broken by merchant name, then category.
