@@ -60,3 +60,33 @@ def test_streaming_load_equals_batch_load(spark, data_dir, scratch):
     valid, bad = landed.load_transaction_files(lines)
     assert Counter(stream.loaded_transactions(spark, root).collect()) == Counter(valid.collect())
     assert Counter(stream.quarantined_lines(spark, root).collect()) == Counter(bad.collect())
+
+
+def test_dedupe_batch_with_a_time_that_did_not_advance(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerframe import schemas
+    from ledgerframe.streaming.sinks import CommittedBatches
+
+    order = ["loaded_at", "source_file", "account_id", "category", "merchant", "amount", "txn_date"]
+    state_schema = ("txn_id bigint, __first struct<loaded_at: timestamp, source_file: string, account_id: bigint, "
+                    "category: string, merchant: string, amount: decimal(18,2), txn_date: date>, "
+                    "__first_seen timestamp, __last_seen timestamp")
+    t0, t1 = dt.datetime(2024, 1, 1, 0, 0, 0), dt.datetime(2024, 1, 1, 0, 0, 1)
+
+    def state_row(txn_id, first_seen, last_seen):
+        first = (dt.datetime(2024, 1, 1), "f.csv", 1, "rent", "A", Decimal("1.00"), dt.date(2024, 1, 1))
+        return (txn_id, first, first_seen, last_seen)
+
+    sink = CommittedBatches(scratch)
+    stream.emit_first_deliveries(sink, spark.createDataFrame([state_row(1, t1, t1), state_row(2, t1, t1)], state_schema), 0, order)
+    # A later batch stamped with the same time: key 2 looks new again, key 3 is new.
+    stream.emit_first_deliveries(sink, spark.createDataFrame([state_row(2, t1, t1), state_row(3, t1, t1)], state_schema), 1, order)
+    # A normal later batch: key 1 seen before (first < last), key 4 new.
+    stream.emit_first_deliveries(sink, spark.createDataFrame([state_row(1, t0, t1.replace(second=5)),
+                                                              state_row(4, t1.replace(second=5), t1.replace(second=5))],
+                                                             state_schema), 2, order)
+    got = sorted(r.txn_id for r in stream.deduped_transactions(spark, scratch).collect())
+    assert got == [1, 2, 3, 4]
+    assert stream.deduped_transactions(spark, scratch).schema == schemas.RAW_TRANSACTIONS
