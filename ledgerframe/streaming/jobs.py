@@ -154,13 +154,15 @@ def stream_aggregate(spark: SparkSession, name: str, landing: str, raw_accounts:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         sink.write(batch_id, {name: batch})
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            sink.compact(spark, name, _SCHEMAS[name], keys, batch_id)
 
     _run(build(facts).writeStream.outputMode("update").foreachBatch(each), root)
 
 
-def current_aggregate(spark: SparkSession, name: str, root: str, schema: T.StructType) -> DataFrame:
+def current_aggregate(spark: SparkSession, name: str, root: str, schema: T.StructType | None = None) -> DataFrame:
     keys, _ = _AGGREGATES[name]
-    return CommittedBatches(root).latest(spark, name, schema, keys)
+    return CommittedBatches(root).latest(spark, name, schema or _SCHEMAS[name], keys)
 
 
 _MONTHLY = T.StructType([T.StructField("month", T.DateType()), T.StructField("total", T.DecimalType(28, 2))])
@@ -173,6 +175,12 @@ _MERCHANTS = T.StructType([T.StructField("merchant_name", T.StringType()), T.Str
                            T.StructField("txn_count", T.LongType())])
 
 
+_SCHEMAS = {"monthly_spend": _MONTHLY, "daily_category_spend": _DAILY, "account_totals": _ACCOUNTS,
+            "merchant_totals": _MERCHANTS}
+# Every this many micro-batches an aggregate writes a snapshot, so readers skip older updates.
+COMPACT_EVERY = 4
+
+
 def monthly_spend_now(spark: SparkSession, root: str) -> DataFrame:
     """Current rounded spend per month."""
     cur = current_aggregate(spark, "monthly_spend", root, _MONTHLY)

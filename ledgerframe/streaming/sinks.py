@@ -23,6 +23,8 @@ _LOG = T.StructType([
 ])
 
 BATCH_COLUMN = "batch_id"
+# Suffix of the output that holds compacted snapshots of an update-mode output.
+SNAPSHOT = "@snapshot"
 
 
 class CommittedBatches:
@@ -58,19 +60,53 @@ class CommittedBatches:
             rows.append((batch_id, name, path))
         spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_batches")
 
-    def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-        """All committed rows of one output, with their ``batch_id``."""
+    def read(self, spark: SparkSession, name: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+        """All committed rows of one output, with their ``batch_id`` (only batches after ``after`` if given)."""
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
         log = self._log(spark)
-        paths = [] if log is None else [r["path"] for r in log.where(F.col("output") == name)
-                                        .select("path").distinct().collect()]
+        paths = []
+        if log is not None:
+            chosen = log.where(F.col("output") == name)
+            if after is not None:
+                chosen = chosen.where(F.col("batch_id") > after)
+            paths = [r["path"] for r in chosen.select("path").distinct().collect()]
         if not paths:
             return spark.createDataFrame([], full)
         return spark.read.schema(full).parquet(*paths)
 
     def latest(self, spark: SparkSession, name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-        """For update-mode outputs: each key's row from the newest batch that emitted it."""
-        rows = self.read(spark, name, schema)
+        """For update-mode outputs: each key's row from the newest batch that emitted it.
+
+        Starts from the newest snapshot written by :meth:`compact`, if any, so
+        only batches after it are read.
+        """
+        snapshot = self._newest_snapshot(spark, name)
+        rows = self.read(spark, name, schema, after=snapshot)
+        if snapshot is not None:
+            rows = rows.unionByName(self.read(spark, name + SNAPSHOT, schema).where(F.col(BATCH_COLUMN) == snapshot))
         values = [c for c in schema.fieldNames() if c not in keys]
         newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("__v"))
         return newest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession, name: str, schema: T.StructType, keys: list[str], batch_id: int) -> None:
+        """Write the current row of every key as a snapshot committed at ``batch_id``."""
+        if self.committed_output(spark, batch_id, name + SNAPSHOT):
+            return
+        current = self.latest(spark, name, schema, keys)
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.root}/{name}{SNAPSHOT}/batch={batch_id}-{attempt}"
+        current.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.parquet(path)
+        spark.createDataFrame([(batch_id, name + SNAPSHOT, path)], _LOG).coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/_batches")
+
+    def committed_output(self, spark: SparkSession, batch_id: int, name: str) -> bool:
+        log = self._log(spark)
+        return log is not None and log.where((F.col("batch_id") == batch_id) & (F.col("output") == name)) \
+            .limit(1).count() > 0
+
+    def _newest_snapshot(self, spark: SparkSession, name: str) -> int | None:
+        log = self._log(spark)
+        if log is None:
+            return None
+        top = log.where(F.col("output") == name + SNAPSHOT).agg(F.max("batch_id").alias("b")).first()
+        return top["b"] if top else None

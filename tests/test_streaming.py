@@ -90,3 +90,25 @@ def test_dedupe_batch_with_a_time_that_did_not_advance(spark, scratch):
     got = sorted(r.txn_id for r in stream.deduped_transactions(spark, scratch).collect())
     assert got == [1, 2, 3, 4]
     assert stream.deduped_transactions(spark, scratch).schema == schemas.RAW_TRANSACTIONS
+
+
+def test_compacted_sink_reads_like_the_full_history(spark, scratch):
+    from pyspark.sql import types as T
+
+    from ledgerframe.streaming.sinks import CommittedBatches
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    sink = CommittedBatches(scratch)
+    for b in range(7):
+        updates = spark.createDataFrame([(k, b * 10 + k) for k in range(b % 3, 6, 2)], schema)
+        sink.write(b, {"totals": updates})
+        if b == 3:
+            before = {r.k: r.v for r in sink.latest(spark, "totals", schema, ["k"]).collect()}
+            sink.compact(spark, "totals", schema, ["k"], b)
+            sink.compact(spark, "totals", schema, ["k"], b)  # a retried compaction adds nothing
+            assert {r.k: r.v for r in sink.latest(spark, "totals", schema, ["k"]).collect()} == before
+    want = {}
+    for b in range(7):
+        for k in range(b % 3, 6, 2):
+            want[k] = b * 10 + k
+    assert {r.k: r.v for r in sink.latest(spark, "totals", schema, ["k"]).collect()} == want
