@@ -238,6 +238,7 @@ REPORTS = {
     "approx_distinct_accounts_per_merchant": approx.approx_distinct_accounts_per_merchant,
     "approx_median_amount_by_category": approx.approx_median_amount_by_category,
     "approx_monthly_active_accounts": approx.approx_monthly_active_accounts,
+    "late_load_percentiles": approx.late_load_percentiles,
 }
 
 
@@ -407,3 +408,7 @@ def conformed_category_spend(spark, tables_dir):
 
 def account_type_conformance(spark, tables_dir):
     return audits.account_type_conformance(read_tables_dir(spark, tables_dir, "raw_accounts"))
+
+
+def late_load_percentiles(spark, tables_dir):
+    return approx.late_load_percentiles(_wh(spark, tables_dir))

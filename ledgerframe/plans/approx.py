@@ -78,3 +78,22 @@ def approx_top_percentile_accounts(wh: Warehouse, buckets: int = 100, keep: int
             "percentile", ntile_bucket(F.col("__pos") + F.lit(n_valued), F.lit(n).cast("long"), buckets))
         out = out.unionByName(placed.where(F.col("percentile") <= keep).drop("__pos"))
     return out.orderBy(F.col("total_spend").desc_nulls_last(), "account_id")
+
+
+def late_load_percentiles(wh: Warehouse, probabilities: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
+    """Per source folder: rows, the worst delay, and approximate delay percentiles (days from purchase to load).
+
+    The folder is the source file's path without its file name; delays use
+    the UTC load day.  Rows without a purchase date are left out.  Tells how
+    long each feed's records keep arriving, which is what a stream must keep
+    state for.
+    """
+    t = wh.raw_transactions.where(F.col("txn_date").isNotNull())
+    folder = F.regexp_extract(F.col("source_file"), r"^(.*)/[^/]*$", 1)
+    delay = F.datediff(cal.utc_date(F.col("loaded_at")), F.col("txn_date"))
+    per = t.groupBy(folder.alias("source_folder")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(delay).alias("max_days_late"),
+        F.percentile_approx(delay, list(probabilities), QUANTILE_ACCURACY).alias("__p"))
+    names = [f"p{int(round(p * 100))}_days_late" for p in probabilities]
+    return per.select("source_folder", "rows", F.col("max_days_late").cast("int"),
+                      *[F.col("__p")[i].cast("int").alias(n) for i, n in enumerate(names)]).orderBy("source_folder")
