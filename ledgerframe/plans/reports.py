@@ -13,11 +13,14 @@ returns a lazy DataFrame.  Conventions shared by all of them:
   categories.
 * Ratios are computed exactly and rounded once (see ``functions.money``).
 
-Scale notes: aggregation happens before any window, so windows partitioned by
-account see at most one row per month or category; rankings over every
-account or every row use the distributed numbering operators; top-k per group
-is a rank filter, which Spark executes with a partial per-partition limit
-before the shuffle.
+Scale notes: aggregate reports start from
+:meth:`~ledgerframe.plans.warehouse.Warehouse.fact_partials`, which meets the
+accounts either map-side (small account tables) or only after summing rows per
+account (large ones).  Aggregation happens before any window, so windows
+partitioned by account see at most one row per month or category; rankings
+over every account or every row use the distributed numbering operators; top-k
+per group is a rank filter, which Spark executes with a partial per-partition
+limit before the shuffle.
 """
 
 from __future__ import annotations
