@@ -1,6 +1,10 @@
 """Row numbers, ranks and n-tiles that never gather a whole table or a hot
 group into one task.
 
+Per-group operators first measure the largest group; groups that fit one task
+comfortably (``DEFAULT_GROUP_ROWS``) use a plain window, larger ones the
+distributed path below.
+
 A window with no ``partitionBy`` (a global ``row_number``/``ntile``) runs on a
 single partition, and a window partitioned by account sends the hot account,
 which can hold a large share of all rows, to a single task.  These operators
@@ -29,6 +33,14 @@ _PART = "__lf_part"
 _IDX = "__lf_idx"
 _LOCAL = "__lf_local"
 _MASK = (1 << 33) - 1
+# Largest group, in rows, that a plain window may process in one task.
+DEFAULT_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest group of ``keys`` (a map-side combined count; 0 for an empty table)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__lf_n")).agg(F.max("__lf_n").alias("m")).first()
+    return int(top["m"] or 0)
 
 
 def _ordered_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -65,14 +77,18 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "r
 
 
 def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                              name: str = "row_number") -> DataFrame:
+                              name: str = "row_number", max_group_rows: int = DEFAULT_GROUP_ROWS) -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... within each group of ``keys``, in ``order``.
 
     The equivalent of ``row_number().over(Window.partitionBy(keys).orderBy(order))``
-    for groups of any size.  Rows are range-sorted by keys then order, each
-    (range, group) piece is numbered locally, and a group that continues from
-    earlier ranges adds the row counts it had there.
+    for groups of any size.  When the largest group has at most
+    ``max_group_rows`` rows, that window is used as is.  Otherwise rows are
+    range-sorted by keys then order, each (range, group) piece is numbered
+    locally, and a group that continues from earlier ranges adds the row
+    counts it had there.
     """
+    if max_group_rows and largest_group(df, keys) <= max_group_rows:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     ranged = _ordered_positions(df, [*keys, *order])
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PART, *keys).orderBy(_IDX)))
@@ -97,15 +113,18 @@ def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequenc
 
 
 def with_previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str,
-                            name: str) -> DataFrame:
+                            name: str, max_group_rows: int = DEFAULT_GROUP_ROWS) -> DataFrame:
     """Add ``name`` = ``value`` of the previous row in the same group of ``keys``, in ``order`` (NULL for the first).
 
     The equivalent of ``lag(value).over(Window.partitionBy(keys).orderBy(order))``
-    for groups of any size.  Inside each sorted range the previous row is a
-    local ``lag``; the first row of a range takes the last row of the
-    preceding non-empty range when both belong to the same group.  No join
-    of the data with itself is needed.
+    for groups of any size.  When the largest group has at most
+    ``max_group_rows`` rows, that window is used as is.  Otherwise, inside
+    each sorted range the previous row is a local ``lag``; the first row of a
+    range takes the last row of the preceding non-empty range when both
+    belong to the same group.  No join of the data with itself is needed.
     """
+    if max_group_rows and largest_group(df, keys) <= max_group_rows:
+        return df.withColumn(name, F.lag(F.col(value)).over(Window.partitionBy(*keys).orderBy(*order)))
     ranged = _ordered_positions(df, [*keys, *order])
     group = F.struct(*[F.col(k) for k in keys])
     piece = Window.partitionBy(_PART, *keys).orderBy(_IDX)

@@ -131,7 +131,8 @@ def month_name_trend(wh: Warehouse, year: int | None = 2024) -> DataFrame:
 def rank_transactions(wh: Warehouse) -> DataFrame:
     """Every fact row numbered within its account by amount, largest first (NULL last), then txn_id."""
     f = wh.fact_rows().select("account_id", "txn_id", "amount")
-    ranked = with_row_number_in_groups(f, ["account_id"], [F.col("amount").desc_nulls_last(), F.col("txn_id").asc()], "rnk")
+    ranked = with_row_number_in_groups(f, ["account_id"], [F.col("amount").desc_nulls_last(), F.col("txn_id").asc()],
+                                       "rnk", max_group_rows=wh.group_rows)
     return ranked.select("account_id", "txn_id", "amount", F.col("rnk").cast("int"))
 
 
@@ -157,7 +158,8 @@ def transaction_deltas(wh: Warehouse) -> DataFrame:
     """
     f = wh.fact_rows().select("account_id", "txn_id", "txn_date", "amount")
     order = [F.col("txn_date").asc(), F.col("txn_id").asc(), F.col("amount").asc_nulls_last()]
-    withprev = with_previous_in_groups(f, ["account_id"], order, "amount", "__prev_amount")
+    withprev = with_previous_in_groups(f, ["account_id"], order, "amount", "__prev_amount",
+                                       max_group_rows=wh.group_rows)
     previous = F.coalesce(F.col("__prev_amount"), F.lit(0))
     return withprev.select(
         "account_id", F.col("txn_date").alias("full_date"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerframe import schemas
 from ledgerframe.functions import calendar as cal
 from ledgerframe.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from ledgerframe.operators.numbering import with_row_number
+from ledgerframe.operators.numbering import DEFAULT_GROUP_ROWS, with_row_number
 from ledgerframe.sources import published
 from ledgerframe.sources.tables import read_tables_dir, register_views
 
@@ -105,6 +105,8 @@ class Warehouse:
 
     ``broadcast_rows`` bounds the dimensions that are broadcast; larger ones
     are joined with a shuffle, where adaptive execution splits the hot account.
+    ``group_rows`` bounds the per-account groups that a plain window may
+    handle in one task; larger ones use the distributed numbering.
     """
 
     raw_transactions: DataFrame
@@ -112,6 +114,7 @@ class Warehouse:
     start: dt.date = schemas.SPAN_START
     end: dt.date = schemas.SPAN_END
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    group_rows: int = DEFAULT_GROUP_ROWS
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod

@@ -52,7 +52,12 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, folder, name):
     assert "WindowGroupLimit" in _plan(getattr(jobs, name)(spark, folder))
 
 
-def test_account_ranking_has_no_window_over_accounts_alone(spark, folder):
-    plan = _plan(jobs.rank_transactions(spark, folder), "simple")
+@pytest.mark.parametrize("report", ["rank_transactions", "transaction_deltas"])
+def test_large_accounts_get_no_window_over_the_account_alone(spark, folder, report):
+    from ledgerframe.plans import reports
+    from ledgerframe.plans.warehouse import Warehouse
+
+    wh = Warehouse.from_dir(spark, folder, group_rows=1000)
+    plan = _plan(getattr(reports, report)(wh), "simple")
     assert "Window" in plan
     assert not re.search(r"hashpartitioning\(account_id#\d+L?, \d+\)", plan)
