@@ -35,6 +35,8 @@ _LOCAL = "__lf_local"
 _MASK = (1 << 33) - 1
 # Largest group, in rows, that a plain window may process in one task.
 DEFAULT_GROUP_ROWS = 2_000_000
+# Largest table, in rows, numbered by a single-partition window.
+DEFAULT_TABLE_ROWS = 1_000_000
 
 
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
@@ -56,12 +58,20 @@ def _ordered_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFram
 
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_number",
-                    total_name: str | None = None) -> DataFrame:
+                    total_name: str | None = None, max_rows: int = DEFAULT_TABLE_ROWS) -> DataFrame:
     """Add ``name`` = 1..N in the total order ``order``; optionally ``total_name`` = N.
 
     Rows that tie on every ``order`` key get consecutive numbers in an
-    unspecified order, as with ``row_number``.
+    unspecified order, as with ``row_number``.  A table of at most
+    ``max_rows`` rows (counted first) is numbered by one window in one task;
+    larger ones by sorted ranges, so no task sees more than one range.  The
+    window path is repeatable when the order keys are unique.
     """
+    if max_rows:
+        n = df.count()
+        if n <= max_rows:
+            out = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+            return out.withColumn(total_name, F.lit(n).cast("long")) if total_name else out
     ranged = _ordered_positions(df, order)
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__lf_n"))
     offsets = sizes.select(
@@ -147,11 +157,12 @@ def with_previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[
     return out.drop(_PART, _IDX, "__lf_prev", "__lf_first", "__lf_first_key", "__lf_prev_value")
 
 
-def with_dense_rank(df: DataFrame, value: str, name: str = "dense_rank", descending: bool = True) -> DataFrame:
+def with_dense_rank(df: DataFrame, value: str, name: str = "dense_rank", descending: bool = True,
+                    max_rows: int = DEFAULT_TABLE_ROWS) -> DataFrame:
     """Dense rank of ``value`` over the whole table (equal values share a rank; NULL ranks last)."""
     level = F.col("__lf_level")
     order = level.desc_nulls_last() if descending else level.asc_nulls_last()
-    levels = with_row_number(df.select(F.col(value).alias("__lf_level")).distinct(), [order], name)
+    levels = with_row_number(df.select(F.col(value).alias("__lf_level")).distinct(), [order], name, max_rows=max_rows)
     return df.join(levels, F.col(value).eqNullSafe(F.col("__lf_level"))).drop("__lf_level")
 
 

@@ -27,8 +27,10 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id long, g long, v int").repartition(7)
 
 
-def test_global_row_number_is_a_permutation_in_order(skewed):
-    out = with_row_number(skewed, [F.col("v").desc_nulls_last(), F.col("id")], "rn", total_name="n").toPandas()
+@pytest.mark.parametrize("bound", [0, 10**9])
+def test_global_row_number_is_a_permutation_in_order(skewed, bound):
+    out = with_row_number(skewed, [F.col("v").desc_nulls_last(), F.col("id")], "rn", total_name="n",
+                          max_rows=bound).toPandas()
     assert sorted(out.rn) == list(range(1, 3001)) and set(out.n) == {3000}
     ordered = out.sort_values("rn")
     key = list(zip(ordered.v.isna(), -ordered.v.fillna(0), ordered.id))
@@ -61,9 +63,10 @@ def test_ntile_cut_matches_sql(spark, n):
     assert got == want
 
 
-def test_dense_rank_ties_and_nulls(spark):
+@pytest.mark.parametrize("bound", [0, 10**9])
+def test_dense_rank_ties_and_nulls(spark, bound):
     df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 3), ("d", None), ("e", 9)], "k string, v int")
-    got = {r.k: r.dr for r in with_dense_rank(df, "v", "dr").collect()}
+    got = {r.k: r.dr for r in with_dense_rank(df, "v", "dr", max_rows=bound).collect()}
     assert got == {"e": 1, "a": 2, "b": 2, "c": 3, "d": 4}
 
 
