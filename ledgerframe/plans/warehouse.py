@@ -20,6 +20,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,8 +133,15 @@ class Warehouse:
         return build_dim_date(self.spark, self.start, self.end)
 
     def dim_merchant(self) -> DataFrame:
+        """The merchant dimension, kept in executor memory for this warehouse's jobs.
+
+        It is small next to the fact and its rows are the same however often it
+        is recomputed (the numbering keys are unique), so caching is only a
+        saving, never a source of different answers after a lost executor.
+        """
         if "dim_merchant" not in self._cache:
-            self._cache["dim_merchant"] = build_dim_merchant(self.raw_transactions)
+            self._cache["dim_merchant"] = build_dim_merchant(self.raw_transactions).persist(
+                StorageLevel.MEMORY_AND_DISK)
         return self._cache["dim_merchant"]
 
     def dim_account(self) -> DataFrame:
