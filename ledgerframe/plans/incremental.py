@@ -2,19 +2,21 @@
 
 State lives under one root folder:
 
-* ``segments/<version>``: Parquet pieces of the stored fact;
+* ``segments/<version>``: Parquet pieces of the fact, one per run, keyed by the
+  exact (merchant, category) text instead of the merchant id;
 * ``dims/<version>``: the merchant dimension as of that run;
 * ``_runs``: the commit log, one row per finished run with the load
-  watermark (latest ``loaded_at`` taken in), the fact segments that make up
-  the fact, and the dimension in force.
+  watermark (latest ``loaded_at`` taken in), the segments that make up the
+  fact, and the dimension in force.
 
 A run reads the newest commit, takes the raw rows loaded after its watermark,
-numbers the merchant pairs seen so far, writes a segment for the new rows and
-commits.  If a new pair sorts before existing ones, every later id moves, so
-the run rewrites the stored segments through an old-id -> new-id map (a join
-against the dimension, not the fact).  A run that stops before its commit
-leaves only folders no commit names, so the next run starts again from the
-last watermark: nothing is lost and nothing counted twice.
+renumbers the merchant pairs seen so far, writes the new dimension and a
+segment for the new rows, and commits.  The stored fact is the segments joined
+to the dimension in force, so when a new pair sorts before existing ones the
+renumbered ids reach every stored row by rewriting the dimension alone.  A run
+that stops before its commit leaves only folders no commit names, so the next
+run starts again from the last watermark: nothing is lost and nothing counted
+twice.
 """
 
 from __future__ import annotations
@@ -32,6 +34,16 @@ from ledgerframe.operators.numbering import with_row_number
 from ledgerframe.plans.warehouse import Warehouse
 from ledgerframe.sources import published
 
+# A stored fact segment: the fact's columns with the merchant pair in place of its id.
+_SEGMENT = T.StructType([
+    T.StructField("txn_id", T.LongType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("merchant", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("date_id", T.IntegerType()),
+    T.StructField("amount", schemas.MONEY),
+])
+
 _RUNS = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("watermark", T.TimestampType()),
@@ -65,15 +77,23 @@ class FactRefresh:
         return runs.orderBy(F.col("version").desc()).limit(1).first()
 
     def stored_fact(self) -> DataFrame:
-        """The fact as of the newest committed run."""
+        """The fact as of the newest committed run, with the merchant ids of that run's dimension."""
         run = self.last_run()
         if run is None or not run["segments"]:
             return self.spark.createDataFrame([], schemas.FCT_TRANSACTIONS)
-        return self.spark.read.schema(schemas.FCT_TRANSACTIONS).parquet(*run["segments"])
+        segments = self.spark.read.schema(_SEGMENT).parquet(*run["segments"])
+        dim = self.spark.read.schema(schemas.DIM_MERCHANT).parquet(run["dim"]) \
+            .select(F.col("merchant_name").alias("merchant"), "category", "merchant_id")
+        joined = segments.join(broadcast_if_small(dim, self.broadcast_rows), ["merchant", "category"])
+        return joined.select(*schemas.columns("fct_transactions"))
 
     # one run -------------------------------------------------------------
     def run(self, raw_transactions: DataFrame, through: dt.datetime | None = None) -> bool:
-        """Take in raw rows loaded after the last watermark (up to ``through``); True if a run committed."""
+        """Take in raw rows loaded after the last watermark (up to ``through``); True if a run committed.
+
+        Work per run is the new rows plus the merchant dimension; stored
+        segments are never rewritten.
+        """
         last = self.last_run()
         new = raw_transactions
         if last is not None and last["watermark"] is not None:
@@ -96,33 +116,14 @@ class FactRefresh:
             .select(F.col("merchant_id").cast("long"), "merchant_name", "category")
         dim_path = f"{self.root}/dims/{version}"
         dim.write.parquet(dim_path)
-        dim = self.spark.read.schema(schemas.DIM_MERCHANT).parquet(dim_path)
 
         segments = list(last["segments"]) if last is not None else []
-        if old_dim is not None and segments:
-            moves = (old_dim.withColumnRenamed("merchant_id", "old_id")
-                     .join(dim.withColumnRenamed("merchant_id", "new_id"), ["merchant_name", "category"])
-                     .where(F.col("old_id") != F.col("new_id")).select("old_id", "new_id"))
-            if moves.limit(1).count() > 0:
-                mapping = broadcast_if_small(
-                    old_dim.withColumnRenamed("merchant_id", "old_id")
-                    .join(dim.withColumnRenamed("merchant_id", "new_id"), ["merchant_name", "category"])
-                    .select("old_id", "new_id"), self.broadcast_rows)
-                stored = self.spark.read.schema(schemas.FCT_TRANSACTIONS).parquet(*segments)
-                moved = stored.join(mapping, stored["merchant_id"] == mapping["old_id"]).select(
-                    "txn_id", "account_id", F.col("new_id").alias("merchant_id"), "date_id", "amount")
-                renumbered = f"{self.root}/segments/{version}-renumbered"
-                moved.write.parquet(renumbered)
-                segments = [renumbered]
-
         wh = Warehouse(new, self.raw_accounts, self.start, self.end, self.broadcast_rows)
-        ids = broadcast_if_small(dim.select(F.col("merchant_name").alias("merchant"), "category", "merchant_id"),
-                                 self.broadcast_rows)
-        fresh = wh.fact_rows().join(ids, ["merchant", "category"]).select(
-            "txn_id", "account_id", "merchant_id", cal.date_key(F.col("txn_date")).alias("date_id"), "amount")
+        fresh = wh.fact_rows().select("txn_id", "account_id", "merchant", "category",
+                                      cal.date_key(F.col("txn_date")).alias("date_id"), "amount")
         segment = f"{self.root}/segments/{version}"
         fresh.write.parquet(segment)
-        added = self.spark.read.schema(schemas.FCT_TRANSACTIONS).parquet(segment).count()
+        added = self.spark.read.schema(_SEGMENT).parquet(segment).count()
         segments.append(segment)
         row = [(version, watermark, segments, dim_path, added)]
         self.spark.createDataFrame(row, _RUNS).coalesce(1).write.mode("append").parquet(f"{self.root}/_runs")
