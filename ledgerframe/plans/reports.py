@@ -108,11 +108,6 @@ def top_merchants_per_category(wh: Warehouse, n: int = 2) -> DataFrame:
             .orderBy("category", "rnk", "merchant_id"))
 
 
-def _period_change(totals: DataFrame, order: list[str], partition: list[str] | None = None) -> Column:
-    w = Window.partitionBy(*(partition or [])).orderBy(*order)
-    return F.lag("total_spend").over(w)
-
-
 def month_name_trend(wh: Warehouse, year: int | None = 2024) -> DataFrame:
     """Rounded spend per month of a year, the previous present month's total and the % change (1 decimal).
 
@@ -122,7 +117,7 @@ def month_name_trend(wh: Warehouse, year: int | None = 2024) -> DataFrame:
     p = wh.fact_partials([F.month("txn_date").alias("month_number"), cal.month_name(F.col("txn_date")).alias("month_name")],
                          where=cal.in_year(F.col("txn_date"), year))
     monthly = p.groupBy("month_number", "month_name").agg(round_whole(total()).alias("total_spend"))
-    withprev = monthly.withColumn("prev_month_spend", _period_change(monthly, ["month_number"]))
+    withprev = monthly.withColumn("prev_month_spend", F.lag("total_spend").over(Window.orderBy("month_number")))
     pct = exact_ratio(F.col("total_spend") - F.col("prev_month_spend"), F.col("prev_month_spend"), 1, factor=100)
     return withprev.orderBy("month_number").select(
         "month_name", "total_spend", "prev_month_spend", pct.cast("decimal(34,1)").alias("pct_change"))
