@@ -412,3 +412,8 @@ def account_type_conformance(spark, tables_dir):
 
 def late_load_percentiles(spark, tables_dir):
     return approx.late_load_percentiles(_wh(spark, tables_dir))
+
+
+def conformed_merchant_monthly_spend(spark, tables_dir):
+    return reports.conformed_merchant_monthly_spend(_wh(spark, tables_dir),
+                                                    read_tables_dir(spark, tables_dir, "merchant_catalogue"))

@@ -471,3 +471,24 @@ def conformed_category_spend(wh: Warehouse) -> DataFrame:
     return (per.join(forms, "category").groupBy("month", "category_form")
             .agg(round_whole(F.sum("__sum").cast("decimal(28,2)")).alias("total_spend"),
                  F.sum("__rows").cast("long").alias("txn_count")).orderBy("month", "category_form"))
+
+
+def conformed_merchant_monthly_spend(wh: Warehouse, catalogue: DataFrame) -> DataFrame:
+    """Rounded monthly spend and row count per catalogue merchant, spellings mapped by ``conform_merchants``.
+
+    Spellings that match no catalogue row keep NULL catalogue columns and form
+    one group per month.  Totals are summed per (month, spelling) first, so the
+    mapping (one row per distinct spelling) meets aggregated rows only.
+    """
+    from ledgerframe.operators.joins import broadcast_if_small
+    from ledgerframe.plans.audits import conform_merchants
+
+    mapping = conform_merchants(wh.raw_transactions, catalogue).select(
+        "merchant", "category", "catalogue_merchant", "catalogue_category")
+    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month"), "merchant", "category"])
+    per = p.groupBy("month", "merchant", "category").agg(total().alias("__sum"), rows().alias("__rows"))
+    joined = per.join(broadcast_if_small(mapping, wh.broadcast_rows), ["merchant", "category"])
+    return (joined.groupBy("month", "catalogue_merchant", "catalogue_category")
+            .agg(round_whole(F.sum("__sum").cast("decimal(28,2)")).alias("total_spend"),
+                 F.sum("__rows").cast("long").alias("txn_count"))
+            .orderBy("month", "catalogue_merchant", "catalogue_category"))

@@ -133,3 +133,31 @@ def test_account_type_conformance(spark):
     assert got == {"Checking": ("checking", 1), " credit": ("credit", 1), "SAVINGS": ("savings", 1),
                    "chequing": ("checking", 1), None: (None, 1), "brokerage": (None, 1), "checking": ("checking", 1),
                    "Ｃｈｅｃｋｉｎｇ": ("checking", 1)}
+
+
+def test_conformed_merchant_monthly_spend_matches_brute_force(spark, data_dir):
+    from decimal import ROUND_HALF_UP
+
+    from ledgerframe.plans import reports
+
+    folder = f"{data_dir}/odd"
+    wh = Warehouse.from_dir(spark, folder)
+    cat = read_tables_dir(spark, folder, "merchant_catalogue")
+    got = {(r.month, r.catalogue_merchant, r.catalogue_category): (r.total_spend, r.txn_count)
+           for r in reports.conformed_merchant_monthly_spend(wh, cat).collect()}
+    catalogue = sorted((r.merchant_name, r.category) for r in cat.collect())
+
+    def mapped(m, c):
+        hits = [row for row in catalogue if _nf(row[0]) == _nf(m) and _nf(row[1]) == _nf(c)]
+        return hits[0] if hits else (None, None)
+
+    want = {}
+    for r in wh.fact_rows().select("txn_date", "merchant", "category", "amount").collect():
+        key = (r.txn_date.replace(day=1), *mapped(r.merchant, r.category))
+        total, count = want.get(key, (None, 0))
+        if r.amount is not None:
+            total = (total or Decimal(0)) + r.amount
+        want[key] = (total, count + 1)
+    want = {k: (t.quantize(Decimal(1), rounding=ROUND_HALF_UP) if t is not None else None, n)
+            for k, (t, n) in want.items()}
+    assert got == want
