@@ -7,13 +7,15 @@ instead of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.decontaminate import find_passages
 from ledgerframe.llm.exact_dedup import mark_copies
 from ledgerframe.llm.packing import pack, tokenize_pieces
 from ledgerframe.llm.repeats import remove_repeats
+from ledgerframe.llm.secrets import describe_spans, find_secrets
+from ledgerframe.llm.similarity_join import near_duplicates
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +45,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with the number of words that passages repeated elsewhere cover, and a hash of the rest."""
     found = remove_repeats(_documents(spark, tables_dir), threshold=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the group they belong to by three quarters of shared five-word shingles."""
+    return near_duplicates(_documents(spark, tables_dir), words=5, percent=75)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the credentials found in them: counts of the certain kinds and the places of all."""
+    def of(kinds: list[str]) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(kinds))
+
+    return find_secrets(_documents(spark, tables_dir)).select(
+        "doc_id", *(F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(describe_spans(of(["assign", "access", "hex"])), 256).alias("base_sha256"), describe_spans(F.col("spans")).alias("spans"))
