@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerframe.session import checkpoint_root
 
@@ -42,3 +42,26 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
                 yield out
 
     return df.mapInArrow(over, schema)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int, key: str, text: str) -> DataFrame:
+    """``text`` and ``label`` of at most ``sample`` labelled keys, chosen by a hash and so the same in every run.
+
+    ``labels`` has the columns of the key and ``label``; null labels are left out.
+    """
+    chosen = labels.select(F.col(key).alias("key"), "label").where("label is not null and key is not null")
+    chosen = chosen.orderBy(F.xxhash64("key"), "key", "label").limit(sample)
+    return docs.select(F.col(key).alias("key"), text_of(text).alias("text")).join(F.broadcast(chosen), "key").select("text", "label")
+
+
+def with_score(docs: DataFrame, score: Callable[[list[str]], list[float]], name: str, text: str) -> DataFrame:
+    """All columns and the score of each text; an input column of that name is replaced."""
+    columns = [c for c in docs.columns if c != name]
+    rows = docs.select(F.struct(*columns).alias("row"), text_of(text).alias("text"))
+
+    def add(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score(batch.column("text").to_pylist()), pa.float64())],
+                                          ["row", "score"])
+
+    schema = StructType([rows.schema["row"], StructField("score", DoubleType())])
+    return map_batches(rows, add, schema).select(*(F.col("row")[c].alias(c) for c in columns), F.col("score").alias(name))

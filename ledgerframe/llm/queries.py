@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.decontaminate import find_passages
 from ledgerframe.llm.exact_dedup import mark_copies
 from ledgerframe.llm.packing import pack, tokenize_pieces
+from ledgerframe.llm.quality import fit_quality, score_quality
 from ledgerframe.llm.repeats import remove_repeats
 from ledgerframe.llm.secrets import describe_spans, find_secrets
 from ledgerframe.llm.similarity_join import near_duplicates
+from ledgerframe.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +62,31 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_secrets(_documents(spark, tables_dir)).select(
         "doc_id", *(F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(describe_spans(of(["assign", "access", "hex"])), 256).alias("base_sha256"), describe_spans(F.col("spans")).alias("spans"))
+
+
+def _labels(spark: SparkSession, tables_dir: str, column: str, held_out: Column) -> DataFrame:
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return labels.where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A document's fold: the checksum of its identifier as text, divided."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the probability of good quality, learned without the labels of one fold in three."""
+    docs, held_out = _documents(spark, tables_dir), _remainder(3) == 1
+    model = fit_quality(docs, _labels(spark, tables_dir, "quality", held_out))
+    score = F.col("quality_score")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), score.alias("score"),
+                                             (score >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the probability of toxicity, learned without the labels of one fold in four."""
+    docs, held_out = _documents(spark, tables_dir), _remainder(4) == 2
+    model = fit_toxicity(docs, _labels(spark, tables_dir, "toxic", held_out))
+    score = F.col("toxicity_score")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), score.alias("score"),
+                                              (score >= 0.3).cast("int").alias("predicted"))
