@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ledgerframe.llm.components import connected_components
 from ledgerframe.llm.frames import map_batches, staged
@@ -83,9 +84,9 @@ class OverlapSearch:
         probed = min(needed - 1, int(needed / (0.01 * math.log2(lengths.max() + 1) + 1)))
         merged, long = by_length[:len(at) - probed], by_length[len(at) - probed:]
         lists = np.concatenate([self.owners[a:b] for a, b in zip(self.starts[merged], self.ends[merged])])
-        candidates, shared = np.unique(lists, return_counts=True)
-        able = shared + probed >= needed
-        candidates, shared = candidates[able], shared[able]
+        counts = np.bincount(lists, minlength=len(self.sizes))
+        candidates = np.flatnonzero(counts >= max(1, needed - probed))
+        shared = counts[candidates]
         for number, one in enumerate(long[::-1], 1):
             if not len(candidates):
                 return none
@@ -182,44 +183,43 @@ def _search_families(source: DataFrame, families: DataFrame, sizes: DataFrame, w
     parts = members.groupBy("family").agg(
         F.count(F.lit(1)).alias("size"),
         F.ceil(F.greatest(F.count(F.lit(1)) / part_documents, F.sum("n") / part_shingles)).cast("int").alias("parts"))
-    dealt = staged(members.join(parts, "family").select(
-        "node", "family", "size", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
-        # Small families share tasks; a large one has tasks of its own.
-        F.when(F.col("parts") > 1, F.xxhash64("family")).otherwise(
-            F.pmod(F.xxhash64("family"), F.lit(together))).alias("task")))
+    # Small families share tasks; a large one has tasks of its own.
+    task = F.when(F.col("parts") > 1, F.xxhash64("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(together)))
+    dealt = members.join(parts, "family").select("node", F.struct(
+        task.alias("task"), "family", "size", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")).alias("place"))
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         data = [shingle_set(value, words).tobytes() for value in batch.column("text").to_pylist()]
         return batch.drop_columns(["text"]).append_column("shingles", pa.array(data, pa.binary()))
 
-    def search(chosen: DataFrame) -> DataFrame:
-        """Links found by the rows of each (task, part): all are looked at by those that ask, if they are held."""
-        node_type = source.schema["node"].dataType.simpleString()
-        wanted = chosen.groupBy("node").agg(F.collect_list(F.struct("task", "part", "asks", "holds")).alias("places"))
-        schema = f"node {node_type}, places {wanted.schema['places'].dataType.simpleString()}, shingles binary"
-        sets = map_batches(source.join(wanted.hint("shuffle_hash"), "node").select("node", "places", "text"), shingles, schema)
-        return sets.select("node", F.inline("places"), "shingles").groupBy("task", "part").applyInArrow(
+    node_type = source.schema["node"].dataType.simpleString()
+    chosen = source.join(dealt.hint("shuffle_hash"), "node").select("node", "place", "text")
+    sets = staged(map_batches(chosen, shingles, StructType(
+        [*chosen.schema.fields[:2], StructField("shingles", BinaryType())])).select("node", "place.*", "shingles"))
+
+    def search(asking: DataFrame) -> DataFrame:
+        """Links between the rows that ask and the rows that are held in the same part of a task."""
+        return asking.select("node", "task", "part", "asks", "holds", "shingles").groupBy("task", "part").applyInArrow(
             _linked(words, percent), f"a {node_type}, b {node_type}")
 
-    yes, no = F.lit(True).alias("asks"), F.lit(False).alias("asks")
-    holds = F.lit(True).alias("holds")
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     ties = F.pmod(F.xxhash64(F.lit("tie"), F.xxhash64("node")), F.greatest(F.floor(F.col("size") / 32), F.lit(1))) == 0
-    large = dealt.where("parts > 1")
-    tied = large.where(ties).select("node", "task", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "part")
-    found = staged(search(dealt.select("node", "task", "part", yes, holds).union(
-        tied.where("other <> part").select("node", "task", F.col("other").alias("part"), yes, holds))))
-    if large.isEmpty():
-        return found
+    found = staged(search(sets.withColumns({
+        "part": F.explode(F.when((F.col("parts") > 1) & ties, every_part).otherwise(F.array("part"))),
+        "asks": F.lit(True), "holds": F.lit(True)})))
 
-    joined = large.join(connected_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    large = sets.where("parts > 1")
+    joined = large.select("node", "family").join(connected_components(found), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
     counts = joined.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = counts.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-    apart = staged(joined.join(largest, "family").where("component <> largest").select("node", "task", "parts", "part"))
+    apart = staged(joined.join(largest, "family").where("component <> largest").select("node").distinct())
     if apart.isEmpty():
         return found
-    asking = apart.select("node", "task", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "part").where(
-        "other <> part").select("node", "task", F.col("other").alias("part"), yes, F.lit(False).alias("holds"))
-    return found.union(search(large.select("node", "task", "part", no, holds).union(asking)))
+    held = large.withColumns({"asks": F.lit(False), "holds": F.lit(True)})
+    asking = large.join(apart, "node").withColumns({"other": F.explode(every_part), "asks": F.lit(True), "holds": F.lit(False)})
+    asking = asking.where("other <> part").withColumn("part", F.col("other")).select(*held.columns)
+    return found.union(search(held.union(asking)))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
