@@ -59,11 +59,12 @@ def _seeds(threshold: int, anchor_words: int):
     return find
 
 
-def _windows(threshold: int):
+def _windows(threshold: int, name: str):
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, places, prints, counts = [], [], [], []
-        for row, (text, spans) in enumerate(zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())):
-            windows = WordText(text.encode()).windows(threshold).view(np.int64)
+        texts = batch.column("row").field(name).to_pylist()
+        for row, (text, spans) in enumerate(zip(texts, batch.column("spans").to_pylist())):
+            windows = WordText((text or "").encode()).windows(threshold).view(np.int64)
             for span in spans:
                 first, last = span["first"], span["last"] + 1
                 rows.append(np.full(last - first, row))
@@ -79,11 +80,11 @@ def _windows(threshold: int):
     return find
 
 
-def _remove(threshold: int):
+def _remove(threshold: int, name: str):
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         totals, removed, kept = [], [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            words = text.encode().split()
+        for text, spans in zip(batch.column("row").field(name).to_pylist(), batch.column("spans").to_pylist()):
+            words = (text or "").encode().split()
             edges = np.zeros(len(words) + 1, np.int64)
             for span in spans or ():
                 edges[span["first"]] += 1
@@ -113,11 +114,11 @@ def remove_repeats(docs: DataFrame, threshold: int = 35, anchor_words: int = _AN
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
     whole = F.coalesce(F.col(text), F.lit(""))
     # Rows are told apart by their content, so a part computed again after a loss gets the same identifiers.
-    rows = docs.select(F.struct(*columns).alias("row"), whole.alias("text"), F.xxhash64(F.col(key), whole).alias("id_1"),
-                       F.xxhash64(whole, F.col(key)).alias("id_2"))
     ids = ["id_1", "id_2"]
+    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(F.col(key), whole).alias("id_1"),
+                       F.xxhash64(whole, F.col(key)).alias("id_2"))
 
-    seeds = map_batches(rows.select(*ids, "text"), _seeds(threshold, anchor_words),
+    seeds = map_batches(rows.select(*ids, F.coalesce(F.col("row")[text], F.lit("")).alias("text")), _seeds(threshold, anchor_words),
                         "id_1 long, id_2 long, anchor long, stretch long, first int, last int")
     shared = seeds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     found = staged(seeds.join(shared, "anchor"))
@@ -127,16 +128,16 @@ def remove_repeats(docs: DataFrame, threshold: int = 35, anchor_words: int = _AN
     differing = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     open_ends = kinds.join(differing, "anchor").groupBy("one.id_1", "one.id_2").agg(
         F.collect_list(F.struct("one.first", "one.last", F.least("n", F.lit(2)).alias("n"))).alias("spans"))
-    extended = map_batches(rows.select(*ids, "text").join(open_ends.hint("shuffle_hash"), ids), _windows(threshold),
+    # Takes the whole rows, so that the texts are dealt out once for this join and the last one.
+    extended = map_batches(rows.join(open_ends.hint("shuffle_hash"), ids), _windows(threshold, text),
                            "id_1 long, id_2 long, first int, window long, n long")
-    extended = staged(extended)
     repeated = extended.groupBy("window").agg(F.sum("n").alias("total")).where("total > 1").select("window")
     partly = extended.where("n = 1").join(repeated, "window").select(*ids, "first", F.col("first").alias("last"))
     wholly = found.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(*ids, "first", "last")
 
     spans = wholly.union(partly).groupBy(*ids).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    marked = rows.join(spans.hint("shuffle_hash"), ids, "left").select("row", "text", "spans")
+    marked = rows.join(spans.hint("shuffle_hash"), ids, "left").select("row", "spans")
     schema = marked.select("row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"),
                            F.lit("").alias("kept_text")).schema
-    return map_batches(marked, _remove(threshold), schema).select(
+    return map_batches(marked, _remove(threshold, text), schema).select(
         *(F.col("row")[c].alias(c) for c in columns), "n_words", "n_removed", "kept_text")
