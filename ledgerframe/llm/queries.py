@@ -18,6 +18,7 @@ from ledgerframe.llm.repeats import remove_repeats
 from ledgerframe.llm.secrets import describe_spans, find_secrets
 from ledgerframe.llm.similarity_join import near_duplicates
 from ledgerframe.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerframe.llm.wrappers import extract_text
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +91,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = F.col("toxicity_score")
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), score.alias("score"),
                                               (score >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages with the text of their articles."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", F.col("main_text").alias("text"),
+                                      F.length("main_text").cast("long").alias("n_chars"))
