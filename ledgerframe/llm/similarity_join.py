@@ -59,7 +59,7 @@ class OverlapSearch:
     """Inverted lists of some shingle sets, searched for sets that overlap a query enough."""
 
     def __init__(self, sets: list[np.ndarray], percent: int) -> None:
-        self.sizes, self.percent = np.array([len(s) for s in sets]), percent
+        self.sizes, self.percent = np.array([len(s) for s in sets], int), percent
         owners = np.repeat(np.arange(len(sets)), self.sizes)
         shingles = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
         order = np.argsort(shingles, kind="stable")
