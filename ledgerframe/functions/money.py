@@ -37,8 +37,9 @@ def exact_ratio(numerator: Column | str, denominator: Column | str, digits: int,
     d = (_c(denominator) * F.lit(10 ** denominator_scale)).cast("decimal(38,0)") * F.lit(10 ** numerator_scale)
     n = n.cast("decimal(38,0)")
     d = d.cast("decimal(38,0)")
-    quotient = F.call_function("div", n, d)
-    remainder = n - quotient.cast("decimal(38,0)") * d
+    # The integer division operator returns 64-bit numbers; a decimal without remainder divides exactly.
+    remainder = n % d
+    quotient = ((n - remainder) / d).cast("decimal(38,0)")
     away = F.when(F.abs(remainder) * 2 >= F.abs(d), F.signum(n) * F.signum(d)).otherwise(F.lit(0.0))
     units = (quotient + away.cast("long")).cast("decimal(38,0)")
     if not digits:

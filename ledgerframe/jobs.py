@@ -86,7 +86,7 @@ def load_transaction_files(spark, tables_dir):
     stored = landed.stored_parsed(spark, published.version_path(root, version, "parsed"))
     raw_path = f"{root}/raw_transactions"
     try:
-        existing = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(raw_path)
+        existing = spark.read.schema(landed.LOADED).parquet(raw_path)
         existing.limit(1).count()
     except Exception as exc:  # the table is created by the first load
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):

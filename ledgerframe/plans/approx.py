@@ -8,7 +8,7 @@ sit beside the estimates stay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import calendar as cal
@@ -54,8 +54,9 @@ def approx_top_percentile_accounts(wh: Warehouse, buckets: int = 100, keep: int
     read from a quantile sketch (``approxQuantile``; ``keep`` numbers reach the
     driver), and each account's bucket is the first boundary its spend reaches.
     Boundaries follow the exact cut (the first ``N % buckets`` buckets one
-    larger), so the estimate is off only by the sketch's rank error, and by
-    spread when many accounts tie on one total.
+    larger), so the estimate is off only by the sketch's rank error.  Accounts
+    whose total equals a boundary are placed exactly, by account id, however
+    many tie on it.
     """
     totals = account_totals(wh).select("account_id", "total_spend")
     n = totals.count()
@@ -69,8 +70,11 @@ def approx_top_percentile_accounts(wh: Warehouse, buckets: int = 100, keep: int
     key = (-F.col("total_spend")).cast("double")
     cuts = valued.select(key.alias("k")).approxQuantile("k", probs, relative_error) if n_valued else []
     beyond = sum((key > F.lit(c)).cast("int") for c in cuts) if cuts else F.lit(keep)
-    valued_buckets = valued.withColumn("percentile", (beyond + 1).cast("int"))
-    out = valued_buckets.where(F.col("percentile") <= keep)
+    on_cut = key.isin(cuts) if cuts else F.lit(False)
+    out = valued.where(~on_cut).withColumn("percentile", (beyond + 1).cast("int")).where(F.col("percentile") <= keep)
+    if cuts:
+        out = out.unionByName(_placed_ties(valued.where(on_cut), valued, key, sorted(set(cuts)), n, buckets)
+                              .where(F.col("percentile") <= keep))
     if n_valued < ends[-1]:
         # Accounts without a total rank last, by account id; their positions are exact.
         unvalued = with_row_number(totals.where(F.col("total_spend").isNull()), [F.col("account_id").asc()], "__pos")
@@ -80,6 +84,14 @@ def approx_top_percentile_accounts(wh: Warehouse, buckets: int = 100, keep: int
     return out.orderBy(F.col("total_spend").desc_nulls_last(), "account_id")
 
 
+def _placed_ties(tied: DataFrame, valued: DataFrame, key: Column, cuts: list[float], n: int, buckets: int) -> DataFrame:
+    """Accounts on a boundary with their exact bucket: those with more spend come before them, ties go by account id."""
+    before = valued.agg(*(F.count_if(key < cut) for cut in cuts), *(F.count_if((key < cut) & key.isin(cuts)) for cut in cuts)).first()
+    skipped = F.coalesce(*(F.when(key == cut, F.lit(before[i] - before[len(cuts) + i])) for i, cut in enumerate(cuts)))
+    numbered = with_row_number(tied, [F.col("total_spend").desc(), F.col("account_id").asc()], "__pos")
+    return numbered.withColumn("percentile", ntile_bucket(F.col("__pos") + skipped, F.lit(n).cast("long"), buckets)).drop("__pos")
+
+
 def late_load_percentiles(wh: Warehouse, probabilities: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
     """Per source folder: rows, the worst delay, and approximate delay percentiles (days from purchase to load).
 

@@ -50,6 +50,8 @@ _RUNS = T.StructType([
     T.StructField("segments", T.ArrayType(T.StringType())),
     T.StructField("dim", T.StringType()),
     T.StructField("fact_rows_added", T.LongType()),
+    T.StructField("latest", T.StringType()),
+    T.StructField("latest_raw_rows", T.LongType()),
 ])
 
 
@@ -89,21 +91,25 @@ class FactRefresh:
 
     # one run -------------------------------------------------------------
     def run(self, raw_transactions: DataFrame, through: dt.datetime | None = None) -> bool:
-        """Take in raw rows loaded after the last watermark (up to ``through``); True if a run committed.
+        """Take in raw rows loaded since the last watermark (up to ``through``); True if a run committed.
 
-        Work per run is the new rows plus the merchant dimension; stored
-        segments are never rewritten.
+        Rows with the watermark's own load time may still be landing, so they
+        are a segment of their own, which the next run reads again and replaces.
+        Other segments are never rewritten.
         """
         last = self.last_run()
         new = raw_transactions
         if last is not None and last["watermark"] is not None:
-            new = new.where(F.col("loaded_at") > F.lit(last["watermark"]))
+            new = new.where(F.col("loaded_at") >= F.lit(last["watermark"]))
         if through is not None:
             new = new.where(F.col("loaded_at") <= F.lit(through))
         top = new.agg(F.max("loaded_at").alias("wm")).first()
         if top["wm"] is None:
             return False
-        watermark = through or top["wm"]
+        watermark = top["wm"]
+        latest_rows = new.where(F.col("loaded_at") == F.lit(watermark)).count()
+        if last is not None and (watermark, latest_rows) == (last["watermark"], last["latest_raw_rows"]):
+            return False
         version = published.new_version()
 
         old_dim = (self.spark.read.schema(schemas.DIM_MERCHANT).parquet(last["dim"])
@@ -117,15 +123,17 @@ class FactRefresh:
         dim_path = f"{self.root}/dims/{version}"
         dim.write.parquet(dim_path)
 
-        segments = list(last["segments"]) if last is not None else []
-        wh = Warehouse(new, self.raw_accounts, self.start, self.end, self.broadcast_rows)
-        fresh = wh.fact_rows().select("txn_id", "account_id", "merchant", "category",
-                                      cal.date_key(F.col("txn_date")).alias("date_id"), "amount")
-        segment = f"{self.root}/segments/{version}"
-        fresh.write.parquet(segment)
-        added = self.spark.read.schema(_SEGMENT).parquet(segment).count()
-        segments.append(segment)
-        row = [(version, watermark, segments, dim_path, added)]
+        segments = [s for s in last["segments"] if s != last["latest"]] if last is not None else []
+        added = 0
+        is_latest = F.col("loaded_at") == F.lit(watermark)
+        for name, part in (("", new.where(~is_latest)), ("-latest", new.where(is_latest))):
+            wh = Warehouse(part, self.raw_accounts, self.start, self.end, self.broadcast_rows)
+            fresh = wh.fact_rows().select("txn_id", "account_id", "merchant", "category",
+                                          cal.date_key(F.col("txn_date")).alias("date_id"), "amount")
+            segments.append(f"{self.root}/segments/{version}{name}")
+            fresh.write.parquet(segments[-1])
+            added += self.spark.read.schema(_SEGMENT).parquet(segments[-1]).count()
+        row = [(version, watermark, segments, dim_path, added, segments[-1], latest_rows)]
         self.spark.createDataFrame(row, _RUNS).coalesce(1).write.mode("append").parquet(f"{self.root}/_runs")
         return True
 

@@ -20,7 +20,6 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from ledgerframe import schemas
 from ledgerframe.functions import calendar as cal
 from ledgerframe.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from ledgerframe.operators.numbering import DEFAULT_GROUP_ROWS, with_row_number
+from ledgerframe.session import checkpoint_root
 from ledgerframe.sources import published
 from ledgerframe.sources.tables import read_tables_dir, register_views
 
@@ -133,15 +133,15 @@ class Warehouse:
         return build_dim_date(self.spark, self.start, self.end)
 
     def dim_merchant(self) -> DataFrame:
-        """The merchant dimension, kept in executor memory for this warehouse's jobs.
+        """The merchant dimension, written once for this warehouse's jobs.
 
-        It is small next to the fact and its rows are the same however often it
-        is recomputed (the numbering keys are unique), so caching is only a
-        saving, never a source of different answers after a lost executor.
+        It is a checkpoint and not a cached plan: Spark finds cached plans by
+        the paths they read, so a later warehouse over the same folder would get
+        merchants from before new files landed and its fact would lose rows.
         """
         if "dim_merchant" not in self._cache:
-            self._cache["dim_merchant"] = build_dim_merchant(self.raw_transactions).persist(
-                StorageLevel.MEMORY_AND_DISK)
+            checkpoint_root(self.spark)
+            self._cache["dim_merchant"] = build_dim_merchant(self.raw_transactions).checkpoint()
         return self._cache["dim_merchant"]
 
     def dim_account(self) -> DataFrame:

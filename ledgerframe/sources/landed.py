@@ -24,14 +24,17 @@ from ledgerframe import schemas
 
 # One CSV field: runs of plain characters or complete quoted sections (possessive, no backtracking).
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+)'
-_SIX_FIELDS = "^" + ",".join([_FIELD] * 6) + "$"
-_BALANCED = r'^(?:[^"]|"[^"]*+")*+$'
+_SIX_FIELDS = "^" + ",".join([_FIELD] * 6) + r"\z"
+_BALANCED = r'^(?:[^"]|"[^"]*+")*+\z'
 _QUOTED_SECTION = r'"((?:[^"]++|"")*+)"'
 BYTE_ORDER_MARK = "\ufeff"
 
-_ID = r"^[0-9]+$"
-_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ID = r"^[0-9]+\z"
+_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+#: The table that loads append to: raw transactions and the line each came from.
+LOADED = T.StructType([*schemas.RAW_TRANSACTIONS.fields, T.StructField("line_no", T.IntegerType())])
 
 FIELDS = ["txn_id", "account_id", "category", "merchant", "amount", "txn_date"]
 
@@ -44,7 +47,7 @@ def _field_value(raw: Column) -> Column:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop the byte-order mark and one trailing carriage return; keep line numbers."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
     return lines.select("file_name", "line_no", F.col("line"), text.alias("__text"))
 
@@ -122,15 +125,15 @@ def append_to_raw(valid: DataFrame, existing: DataFrame | None, path: str) -> in
     """Append valid parsed rows to a stored raw-transactions table at ``path``; return rows appended.
 
     Rows take ``source_file`` = the landed file's name and ``loaded_at`` = the
-    load time.  Files whose name is already in the table are skipped, so
-    loading the same landing again adds nothing.
+    load time, and keep their ``line_no``.  Lines already in the table are
+    skipped one by one: loading the same landing again adds nothing, while
+    lines added to a known file and the rest of a stopped load are taken in.
     """
     rows = valid.select(*[F.col(c) for c in FIELDS], F.current_timestamp().alias("loaded_at"),
-                        F.col("file_name").alias("source_file"))
+                        F.col("file_name").alias("source_file"), "line_no")
     if existing is not None:
-        done = existing.select(F.col("source_file")).distinct()
-        rows = rows.join(done, "source_file", "left_anti")
-    rows = rows.select(*schemas.columns("raw_transactions")).cache()
+        rows = rows.join(existing.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+    rows = rows.select(*schemas.columns("raw_transactions"), "line_no").cache()
     try:
         n = rows.count()
         if n:

@@ -24,7 +24,9 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 # On read a quoted empty field first becomes this marker, so it stays apart from NULL.
 _EMPTY_MARK = "\u0000"
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
+# Text may hold line breaks, so a file is read by one task; files are kept small enough for that.
+_ROWS_PER_FILE = 500_000
 
 
 def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -55,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header and a fixed column order."""
     cols = columns or df.columns
-    df.select(*cols).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    df.select(*cols).write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
 
 
 def scan_table(spark: SparkSession, name: str, alias: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from ledgerframe.sources import landed
 from ledgerframe.streaming.sinks import CommittedBatches
 
 
-def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """A stream over Parquet files landing in ``folder``, oldest first, ``files_per_batch`` per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(folder))
@@ -56,7 +56,7 @@ def fact_stream(stream: DataFrame, raw_accounts: DataFrame, start: dt.date = sch
 
 # -- loading landed files ------------------------------------------------------------------------
 
-def stream_load_transaction_files(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> None:
+def stream_load_transaction_files(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1000) -> None:
     """Parse landed export lines as they arrive; valid rows and quarantined lines are appended exactly once."""
     sink = CommittedBatches(root)
     lines = read_landing(spark, landing, schemas.TXN_FILES, files_per_batch)
@@ -78,7 +78,7 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # -- dedupe -----------------------------------------------------------------------------------
 
-def stream_dedupe_transactions(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> None:
+def stream_dedupe_transactions(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1000) -> None:
     """Emit each txn_id once: its first delivery, decided in the state store as records stream in.
 
     Each row is tagged with its micro-batch time (``current_timestamp()`` is
@@ -146,7 +146,7 @@ _AGGREGATES = {
 
 
 def stream_aggregate(spark: SparkSession, name: str, landing: str, raw_accounts: DataFrame, root: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int = 1000) -> None:
     """Keep one of the running aggregates current; each batch writes the keys it updated."""
     keys, build = _AGGREGATES[name]
     sink = CommittedBatches(root)

@@ -7,7 +7,7 @@ import re
 from decimal import Decimal
 
 from ledgerframe import schemas
-from ledgerframe.sources.landed import load_transaction_files
+from ledgerframe.sources.landed import LOADED, load_transaction_files
 
 HEADER = "txn_id,account_id,category,merchant,amount,txn_date"
 
@@ -111,10 +111,10 @@ def test_append_to_raw_loads_each_file_once(spark, scratch):
     valid, _ = load_transaction_files(spark.createDataFrame(rows, schemas.TXN_FILES))
     path = f"{scratch}/raw"
     first = append_to_raw(valid, None, path)
-    table = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path)
+    table = spark.read.schema(LOADED).parquet(path)
     assert first == valid.count() and table.count() == first
     assert append_to_raw(valid, table, path) == 0
-    assert spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path).count() == first
+    assert spark.read.schema(LOADED).parquet(path).count() == first
 
 
 def test_empty_landing_loads_nothing(spark, scratch):
