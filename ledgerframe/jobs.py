@@ -417,3 +417,7 @@ def late_load_percentiles(spark, tables_dir):
 def conformed_merchant_monthly_spend(spark, tables_dir):
     return reports.conformed_merchant_monthly_spend(_wh(spark, tables_dir),
                                                     read_tables_dir(spark, tables_dir, "merchant_catalogue"))
+
+
+def merchant_decline(spark, tables_dir):
+    return reports.merchant_decline(_wh(spark, tables_dir), read_tables_dir(spark, tables_dir, "merchant_catalogue"))

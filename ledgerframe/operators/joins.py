@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest table, in bytes, that is shipped whole to every executor.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+_FIELD_BYTES = 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes the rows take in memory: the length of every text and a fixed part for every field."""
+    width = F.lit(_FIELD_BYTES * len(df.columns)).cast("long")
+    for name, kind in df.dtypes:
+        if kind == "string":
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    return df.agg(F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()["bytes"]
 
-    The count is a cheap job on a stored dimension (Parquet row counts come
-    from file footers).  Beyond the bound the join stays a shuffle join, and
-    adaptive execution splits partitions of hot keys.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its rows take at most ``max_bytes``.
+
+    Beyond the bound the join stays a shuffle join, and adaptive execution
+    splits partitions of hot keys.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df

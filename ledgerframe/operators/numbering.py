@@ -1,10 +1,6 @@
 """Row numbers, ranks and n-tiles that never gather a whole table or a hot
 group into one task.
 
-Per-group operators first measure the largest group; groups that fit one task
-comfortably (``DEFAULT_GROUP_ROWS``) use a plain window, larger ones the
-distributed path below.
-
 A window with no ``partitionBy`` (a global ``row_number``/``ntile``) runs on a
 single partition, and a window partitioned by account sends the hot account,
 which can hold a large share of all rows, to a single task.  These operators
@@ -26,30 +22,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.session import checkpoint_root
+from ledgerframe.session import stored
 
 _POS = "__lf_pos"
 _PART = "__lf_part"
 _IDX = "__lf_idx"
 _LOCAL = "__lf_local"
 _MASK = (1 << 33) - 1
-# Largest group, in rows, that a plain window may process in one task.
-DEFAULT_GROUP_ROWS = 2_000_000
 # Largest table, in rows, numbered by a single-partition window.
 DEFAULT_TABLE_ROWS = 1_000_000
 
 
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys`` (a map-side combined count; 0 for an empty table)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__lf_n")).agg(F.max("__lf_n").alias("m")).first()
-    return int(top["m"] or 0)
-
-
 def _ordered_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into ranges, tag each row with its position, and cut lineage."""
-    checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn(_POS, F.monotonically_increasing_id())
-    frozen = tagged.checkpoint(eager=True)
+    frozen = stored(df.orderBy(*order).withColumn(_POS, F.monotonically_increasing_id()))
     # Fresh attribute ids, so the result can be joined back to its own source.
     frozen = frozen.select(*[F.col(c).alias(c) for c in frozen.columns])
     return (frozen.withColumn(_PART, F.shiftright(F.col(_POS), 33))
@@ -62,11 +48,13 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "r
     """Add ``name`` = 1..N in the total order ``order``; optionally ``total_name`` = N.
 
     Rows that tie on every ``order`` key get consecutive numbers in an
-    unspecified order, as with ``row_number``.  A table of at most
-    ``max_rows`` rows (counted first) is numbered by one window in one task;
+    unspecified order, as with ``row_number``.  The rows are stored first, so
+    counting, sampling and sorting them does not repeat the work behind them.
+    A table of at most ``max_rows`` rows is numbered by one window in one task;
     larger ones by sorted ranges, so no task sees more than one range.  The
     window path is repeatable when the order keys are unique.
     """
+    df = stored(df)
     if max_rows:
         n = df.count()
         if n <= max_rows:
@@ -87,18 +75,15 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "r
 
 
 def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                              name: str = "row_number", max_group_rows: int = DEFAULT_GROUP_ROWS) -> DataFrame:
+                              name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... within each group of ``keys``, in ``order``.
 
     The equivalent of ``row_number().over(Window.partitionBy(keys).orderBy(order))``
-    for groups of any size.  When the largest group has at most
-    ``max_group_rows`` rows, that window is used as is.  Otherwise rows are
-    range-sorted by keys then order, each (range, group) piece is numbered
-    locally, and a group that continues from earlier ranges adds the row
-    counts it had there.
+    for groups of any size.  Rows are range-sorted by keys then order, each
+    (range, group) piece is numbered locally, and a group that continues from
+    earlier ranges adds the rows it had there: a running sum over one row per
+    range.
     """
-    if max_group_rows and largest_group(df, keys) <= max_group_rows:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     ranged = _ordered_positions(df, [*keys, *order])
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PART, *keys).orderBy(_IDX)))
@@ -108,12 +93,13 @@ def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequenc
         F.max_by(group, _IDX).alias("__lf_last"),
         F.max_by(F.col(_LOCAL), _IDX).alias("__lf_last_n"),
     )
-    ends = bounds.select(F.col(_PART).alias("__lf_from"), F.col("__lf_last").alias("__lf_end_key"), "__lf_last_n")
-    starts = bounds.select(_PART, F.col("__lf_first").alias("__lf_start_key"))
-    carried = (starts.join(ends, F.col("__lf_start_key").eqNullSafe(F.col("__lf_end_key"))
-                           & (F.col("__lf_from") < F.col(_PART)))
-               .groupBy(_PART).agg(F.sum("__lf_last_n").alias("__lf_carry")))
-    per_part = bounds.select(_PART, "__lf_first").join(carried, _PART, "left")
+    # A group ends range after range until it is over, so its rows so far are a running sum over those ranges.
+    so_far = F.sum("__lf_last_n").over(Window.partitionBy("__lf_last").orderBy(_PART))
+    before = Window.orderBy(_PART)
+    per_part = bounds.withColumn("__lf_so_far", so_far).select(
+        _PART, "__lf_first",
+        F.when(F.lag("__lf_last").over(before).eqNullSafe(F.col("__lf_first")), F.lag("__lf_so_far").over(before))
+        .alias("__lf_carry"))
     out = local.join(F.broadcast(per_part), _PART).withColumn(
         name,
         F.col(_LOCAL) + F.when(group.eqNullSafe(F.col("__lf_first")), F.coalesce("__lf_carry", F.lit(0)))
@@ -123,18 +109,14 @@ def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequenc
 
 
 def with_previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str,
-                            name: str, max_group_rows: int = DEFAULT_GROUP_ROWS) -> DataFrame:
+                            name: str) -> DataFrame:
     """Add ``name`` = ``value`` of the previous row in the same group of ``keys``, in ``order`` (NULL for the first).
 
     The equivalent of ``lag(value).over(Window.partitionBy(keys).orderBy(order))``
-    for groups of any size.  When the largest group has at most
-    ``max_group_rows`` rows, that window is used as is.  Otherwise, inside
-    each sorted range the previous row is a local ``lag``; the first row of a
+    for groups of any size.  Inside each sorted range the previous row is a local ``lag``; the first row of a
     range takes the last row of the preceding non-empty range when both
     belong to the same group.  No join of the data with itself is needed.
     """
-    if max_group_rows and largest_group(df, keys) <= max_group_rows:
-        return df.withColumn(name, F.lag(F.col(value)).over(Window.partitionBy(*keys).orderBy(*order)))
     ranged = _ordered_positions(df, [*keys, *order])
     group = F.struct(*[F.col(k) for k in keys])
     piece = Window.partitionBy(_PART, *keys).orderBy(_IDX)
@@ -159,7 +141,11 @@ def with_previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[
 
 def with_dense_rank(df: DataFrame, value: str, name: str = "dense_rank", descending: bool = True,
                     max_rows: int = DEFAULT_TABLE_ROWS) -> DataFrame:
-    """Dense rank of ``value`` over the whole table (equal values share a rank; NULL ranks last)."""
+    """Dense rank of ``value`` over the whole table (equal values share a rank; NULL ranks last).
+
+    The table is stored first, because its values are ranked and then joined back to it.
+    """
+    df = stored(df)
     level = F.col("__lf_level")
     order = level.desc_nulls_last() if descending else level.asc_nulls_last()
     levels = with_row_number(df.select(F.col(value).alias("__lf_level")).distinct(), [order], name, max_rows=max_rows)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerframe.functions import calendar as cal
 from ledgerframe.operators.numbering import ntile_bucket, with_row_number
 from ledgerframe.plans.reports import account_totals
-from ledgerframe.plans.warehouse import Warehouse, rows
+from ledgerframe.plans.warehouse import Warehouse
+from ledgerframe.session import stored
 
 # Relative standard deviation of the distinct-count sketch: about 1% error.
 DISTINCT_RSD = 0.01
@@ -24,17 +25,15 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_accounts_per_merchant(wh: Warehouse) -> DataFrame:
     """Per (merchant, category): exact row count and estimated distinct accounts."""
-    p = wh.fact_partials([F.col("merchant").alias("merchant_name"), "category", "account_id"])
-    return p.groupBy("merchant_name", "category").agg(
-        rows().alias("txn_count"),
+    return wh.fact_rows().groupBy(F.col("merchant").alias("merchant_name"), "category").agg(
+        F.count(F.lit(1)).alias("txn_count"),
         F.approx_count_distinct("account_id", DISTINCT_RSD).alias("approx_accounts")).orderBy("merchant_name", "category")
 
 
 def approx_monthly_active_accounts(wh: Warehouse) -> DataFrame:
     """Per month: exact row count and estimated distinct active accounts."""
-    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month"), "account_id"])
-    return p.groupBy("month").agg(
-        rows().alias("txn_count"),
+    return wh.fact_rows().groupBy(cal.month_start(F.col("txn_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
         F.approx_count_distinct("account_id", DISTINCT_RSD).alias("active_accounts")).orderBy("month")
 
 
@@ -58,7 +57,7 @@ def approx_top_percentile_accounts(wh: Warehouse, buckets: int = 100, keep: int
     whose total equals a boundary are placed exactly, by account id, however
     many tie on it.
     """
-    totals = account_totals(wh).select("account_id", "total_spend")
+    totals = stored(account_totals(wh).select("account_id", "total_spend"))
     n = totals.count()
     if n == 0:
         return totals.withColumn("percentile", F.lit(None).cast("int"))

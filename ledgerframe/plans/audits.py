@@ -15,8 +15,6 @@ from ledgerframe.functions.text import normalized
 from ledgerframe.operators.dedupe import first_per_key
 from ledgerframe.operators.joins import broadcast_if_small
 
-# Catalogue-sized inputs are broadcast only below this many rows.
-CATALOGUE_BROADCAST_ROWS = 100_000
 
 
 def dedupe_transactions(raw_transactions: DataFrame) -> DataFrame:
@@ -68,8 +66,7 @@ def unknown_merchants(raw_transactions: DataFrame, catalogue: DataFrame) -> Data
     t = raw_transactions.where(F.col("merchant").isNotNull() & F.col("category").isNotNull())
     pairs = t.groupBy("merchant", "category").agg(F.count(F.lit(1)).alias("txn_count"),
                                                   F.sum("amount").alias("total_amount"))
-    known = broadcast_if_small(catalogue.select(F.col("merchant_name").alias("merchant"), "category").distinct(),
-                               CATALOGUE_BROADCAST_ROWS)
+    known = broadcast_if_small(catalogue.select(F.col("merchant_name").alias("merchant"), "category").distinct())
     return pairs.join(known, ["merchant", "category"], "left_anti").orderBy("merchant", "category")
 
 
@@ -78,7 +75,7 @@ def conform_merchants(raw_transactions: DataFrame, catalogue: DataFrame) -> Data
 
     Normal form: NFKC, case folding, trimmed, inner white space collapsed.  The
     pairs are aggregated first, so the normalizing UDF sees each spelling once.
-    Several catalogue rows with one normal form resolve to the smallest.
+    Several catalogue rows with one normal form resolve to the smallest by category, then name.
     """
     t = raw_transactions.where(F.col("merchant").isNotNull() & F.col("category").isNotNull())
     pairs = t.groupBy("merchant", "category").agg(F.count(F.lit(1)).alias("txn_count"))
@@ -86,8 +83,8 @@ def conform_merchants(raw_transactions: DataFrame, catalogue: DataFrame) -> Data
     cat = catalogue.select(F.col("merchant_name").alias("catalogue_merchant"),
                            F.col("category").alias("catalogue_category"))
     cat = cat.withColumn("__m", normalized("catalogue_merchant")).withColumn("__c", normalized("catalogue_category"))
-    best = cat.groupBy("__m", "__c").agg(F.min(F.struct("catalogue_merchant", "catalogue_category")).alias("__best"))
-    best = broadcast_if_small(best, CATALOGUE_BROADCAST_ROWS)
+    best = cat.groupBy("__m", "__c").agg(F.min(F.struct("catalogue_category", "catalogue_merchant")).alias("__best"))
+    best = broadcast_if_small(best)
     joined = keyed.join(best, ["__m", "__c"], "left")
     return joined.select("merchant", "category", F.col("__best.catalogue_merchant").alias("catalogue_merchant"),
                          F.col("__best.catalogue_category").alias("catalogue_category"),

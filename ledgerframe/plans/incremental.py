@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from ledgerframe import schemas
 from ledgerframe.functions import calendar as cal
-from ledgerframe.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from ledgerframe.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from ledgerframe.operators.numbering import with_row_number
 from ledgerframe.plans.warehouse import Warehouse
 from ledgerframe.sources import published
@@ -60,12 +60,12 @@ class FactRefresh:
 
     def __init__(self, spark: SparkSession, root: str, raw_accounts: DataFrame,
                  start: dt.date = schemas.SPAN_START, end: dt.date = schemas.SPAN_END,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES):
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw_accounts = raw_accounts
         self.start, self.end = start, end
-        self.broadcast_rows = broadcast_rows
+        self.broadcast_bytes = broadcast_bytes
 
     # commit log ----------------------------------------------------------
     def last_run(self):
@@ -86,7 +86,7 @@ class FactRefresh:
         segments = self.spark.read.schema(_SEGMENT).parquet(*run["segments"])
         dim = self.spark.read.schema(schemas.DIM_MERCHANT).parquet(run["dim"]) \
             .select(F.col("merchant_name").alias("merchant"), "category", "merchant_id")
-        joined = segments.join(broadcast_if_small(dim, self.broadcast_rows), ["merchant", "category"])
+        joined = segments.join(broadcast_if_small(dim, self.broadcast_bytes), ["merchant", "category"])
         return joined.select(*schemas.columns("fct_transactions"))
 
     # one run -------------------------------------------------------------
@@ -127,7 +127,7 @@ class FactRefresh:
         added = 0
         is_latest = F.col("loaded_at") == F.lit(watermark)
         for name, part in (("", new.where(~is_latest)), ("-latest", new.where(is_latest))):
-            wh = Warehouse(part, self.raw_accounts, self.start, self.end, self.broadcast_rows)
+            wh = Warehouse(part, self.raw_accounts, self.start, self.end, self.broadcast_bytes)
             fresh = wh.fact_rows().select("txn_id", "account_id", "merchant", "category",
                                           cal.date_key(F.col("txn_date")).alias("date_id"), "amount")
             segments.append(f"{self.root}/segments/{version}{name}")

@@ -8,7 +8,7 @@ catch lost or multiplied rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,24 +16,42 @@ from ledgerframe import schemas
 from ledgerframe.operators.joins import broadcast_if_small
 from ledgerframe.plans.warehouse import Warehouse, in_span
 
-_ONE = "__lf_one"
+def count_rows(wh: Warehouse) -> DataFrame:
+    """One row of counts: raw rows, fact rows, fact rows with a NULL key and raw rows that miss each dimension.
 
-
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row results next to each other (an equi-join on a constant key)."""
-    return left.withColumn(_ONE, F.lit(1)).join(right.withColumn(_ONE, F.lit(1)), _ONE).drop(_ONE)
+    Transactions and accounts are each read once and counted per account id
+    before they meet, so an account with very many transactions is one row of
+    the join.  A transaction counts once for every listing of its account.
+    """
+    no_merchant = F.col("merchant").isNull() | F.col("category").isNull()
+    no_date = F.col("txn_date").isNull() | ~in_span(F.col("txn_date"), wh.start, wh.end)
+    kept = ~(no_merchant | no_date)
+    rows = wh.raw_transactions.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("raw"), F.count_if(no_merchant).alias("no_merchant"), F.count_if(no_date).alias("no_date"),
+        F.count_if(kept).alias("kept"), F.count_if(kept & no_merchant).alias("kept_no_merchant"),
+        F.count_if(kept & F.col("txn_date").isNull()).alias("kept_no_date"))
+    listed = wh.raw_accounts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("listed"))
+
+    def total(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("long")
+
+    in_fact = F.col("kept") * F.col("listed")
+    return rows.join(listed, "account_id", "left").agg(
+        total(F.col("raw")).alias("raw_count"), total(in_fact).alias("fct_count"),
+        total(F.when(F.col("account_id").isNull(), in_fact)).alias("null_accounts"),
+        total(F.col("kept_no_merchant") * F.col("listed")).alias("null_merchants"),
+        total(F.col("kept_no_date") * F.col("listed")).alias("null_dates"),
+        total(F.when(F.col("listed").isNull(), F.col("raw"))).alias("orphan_accounts"),
+        total(F.col("no_merchant")).alias("orphan_merchants"), total(F.col("no_date")).alias("orphan_dates"))
 
 
 def check_row_count(wh: Warehouse) -> DataFrame:
     """fct_count, raw_count and whether they match (a lost and a doubled row cancel out)."""
-    fct = wh.fact().agg(F.count(F.lit(1)).alias("fct_count"))
-    raw = wh.raw_transactions.agg(F.count(F.lit(1)).alias("raw_count"))
-    return _side_by_side(fct, raw).select("fct_count", "raw_count",
-                                          (F.col("fct_count") == F.col("raw_count")).alias("counts_match"))
+    return count_rows(wh).select("fct_count", "raw_count", (F.col("fct_count") == F.col("raw_count")).alias("counts_match"))
 
 
 def check_null_keys(wh: Warehouse) -> DataFrame:
-    """Fact rows with a NULL account, merchant or date key."""
+    """Rows of the fact as built that have a NULL account, merchant or date key."""
     return wh.fact().agg(
         F.count_if(F.col("account_id").isNull()).alias("null_accounts"),
         F.count_if(F.col("merchant_id").isNull()).alias("null_merchants"),
@@ -44,7 +62,7 @@ def orphan_flags(wh: Warehouse) -> DataFrame:
     """Every raw row with three flags: no matching account, no merchant pair, date missing or outside the span."""
     ids = wh.raw_accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct() \
         .withColumn("__lf_known", F.lit(True))
-    ids = broadcast_if_small(ids, wh.broadcast_rows)
+    ids = broadcast_if_small(ids, wh.broadcast_bytes)
     flagged = wh.raw_transactions.join(ids, "account_id", "left")
     return flagged.select(
         *wh.raw_transactions.columns,
@@ -54,22 +72,8 @@ def orphan_flags(wh: Warehouse) -> DataFrame:
 
 
 def check_orphans(wh: Warehouse) -> DataFrame:
-    """Raw rows that cannot reach the fact, counted per missing dimension (a row can count several times).
-
-    Rows are first counted per account id, so only one row per id meets the
-    accounts table; the merchant and date tests need no join at all.
-    """
-    t = wh.raw_transactions
-    per_id = t.groupBy("account_id").agg(F.count(F.lit(1)).alias("__n"))
-    ids = wh.raw_accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct() \
-        .withColumn("__lf_known", F.lit(True))
-    accounts = per_id.join(broadcast_if_small(ids, wh.broadcast_rows), "account_id", "left").agg(
-        F.coalesce(F.sum(F.when(F.col("__lf_known").isNull(), F.col("__n"))), F.lit(0)).cast("long")
-        .alias("orphan_accounts"))
-    others = t.agg(
-        F.count_if(F.col("merchant").isNull() | F.col("category").isNull()).alias("orphan_merchants"),
-        F.count_if(F.col("txn_date").isNull() | ~in_span(F.col("txn_date"), wh.start, wh.end)).alias("orphan_dates"))
-    return _side_by_side(accounts, others).select("orphan_accounts", "orphan_merchants", "orphan_dates")
+    """Raw rows that cannot reach the fact, counted per missing dimension (a row can count several times)."""
+    return count_rows(wh).select("orphan_accounts", "orphan_merchants", "orphan_dates")
 
 
 def list_orphan_transactions(wh: Warehouse) -> DataFrame:
@@ -82,13 +86,13 @@ def spot_check(wh: Warehouse, n: int = 5) -> DataFrame:
     """The fact rows of the ``n`` smallest fact txn_ids joined back to all three dimensions."""
     # dense_rank <= n keeps every row of the n smallest distinct ids; Spark applies the
     # limit inside each partition first, so only those few rows reach the final window.
-    fact = wh.fact()
-    picked = fact.withColumn("__lf_r", F.dense_rank().over(Window.orderBy("txn_id"))) \
+    picked = wh.fact_rows().withColumn("__lf_r", F.dense_rank().over(Window.orderBy("txn_id"))) \
         .where(F.col("__lf_r") <= n).drop("__lf_r")
     accounts = wh.dim_account().select("account_id", "account_name", "account_type")
     dates = wh.dim_date().select("date_id", "full_date", "month_name", "quarter", "is_weekend")
-    joined = (picked.join(accounts, "account_id").join(wh.dim_merchant(), "merchant_id")
-              .join(F.broadcast(dates), "date_id"))
+    merchants = wh.dim_merchant().withColumnRenamed("merchant_name", "merchant")
+    joined = (picked.join(accounts, "account_id").join(merchants, ["merchant", "category"])
+              .withColumnRenamed("merchant", "merchant_name").join(F.broadcast(dates), F.col("txn_date") == F.col("full_date")))
     return joined.select("txn_id", "amount", "account_name", "account_type", "merchant_name", "category",
                          "full_date", "month_name", "quarter", "is_weekend").orderBy("txn_id")
 
@@ -135,26 +139,16 @@ def check_dimensions(wh: Warehouse) -> DataFrame:
 def validate_warehouse(wh: Warehouse) -> DataFrame:
     """Run every integrity check; one row per check with its value and verdict.
 
-    All checks are computed in one job and none stops the others: a failing
-    check is reported as ``passed = false``.
+    None stops the others: a failing check is reported as ``passed = false``.
+    The transactions are read once to build the merchant dimension and once
+    for all counts, whose single row is then unfolded into checks.
     """
-    counts = check_row_count(wh)
-    nulls = check_null_keys(wh)
-    orphans = check_orphans(wh)
-    dims = check_dimensions(wh).select(
+    zero = ["null_accounts", "null_merchants", "null_dates", "orphan_accounts", "orphan_merchants", "orphan_dates"]
+    checks = [("fct_count", F.col("fct_count") == F.col("raw_count")), *((name, F.col(name) == 0) for name in zero)]
+    counts = count_rows(wh).select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("check_name"), F.col(name).alias("value"), passed.alias("passed")) for name, passed in checks))))
+    repeated = F.col("row_count") - F.col("distinct_keys")
+    out = counts.unionByName(check_dimensions(wh).select(
         F.concat(F.lit("duplicate_"), F.regexp_replace("table_name", "^dim_", ""), F.lit("_keys")).alias("check_name"),
-        (F.col("row_count") - F.col("distinct_keys")).alias("value"))
-
-    def rows(df: DataFrame, pairs: list[tuple[str, F.Column, F.Column]]) -> DataFrame:
-        stacked = None
-        for name, value, passed in pairs:
-            one = df.select(F.lit(name).alias("check_name"), value.cast("long").alias("value"), passed.alias("passed"))
-            stacked = one if stacked is None else stacked.unionByName(one)
-        return stacked
-
-    out = rows(counts, [("fct_count", F.col("fct_count"), F.col("counts_match"))])
-    out = out.unionByName(rows(nulls, [(c, F.col(c), F.col(c) == 0) for c in ["null_accounts", "null_merchants", "null_dates"]]))
-    out = out.unionByName(rows(orphans, [(c, F.col(c), F.col(c) == 0)
-                                         for c in ["orphan_accounts", "orphan_merchants", "orphan_dates"]]))
-    out = out.unionByName(dims.select("check_name", F.col("value").cast("long"), (F.col("value") == 0).alias("passed")))
+        repeated.alias("value"), (repeated == 0).alias("passed")))
     return out

@@ -33,6 +33,7 @@ from ledgerframe.functions.money import exact_mean, exact_ratio, round_whole, sa
 from ledgerframe.operators.numbering import (ntile_bucket, with_dense_rank, with_previous_in_groups,
                                              with_row_number, with_row_number_in_groups)
 from ledgerframe.plans.warehouse import Warehouse, amounts, largest, rows, total
+from ledgerframe.session import stored
 
 def _amount() -> Column:
     return F.col("amount")
@@ -126,21 +127,19 @@ def month_name_trend(wh: Warehouse, year: int | None = 2024) -> DataFrame:
 def rank_transactions(wh: Warehouse) -> DataFrame:
     """Every fact row numbered within its account by amount, largest first (NULL last), then txn_id."""
     f = wh.fact_rows().select("account_id", "txn_id", "amount")
-    ranked = with_row_number_in_groups(f, ["account_id"], [F.col("amount").desc_nulls_last(), F.col("txn_id").asc()],
-                                       "rnk", max_group_rows=wh.group_rows)
+    ranked = with_row_number_in_groups(f, ["account_id"], [F.col("amount").desc_nulls_last(), F.col("txn_id").asc()], "rnk")
     return ranked.select("account_id", "txn_id", "amount", F.col("rnk").cast("int"))
 
 
 def top_transaction_per_account(wh: Warehouse) -> DataFrame:
     """Each account's fact rows whose amount equals its largest amount (all of them when every amount is NULL).
 
-    A per-account maximum (map-side combined) is joined back on
-    (account_id, amount), which spreads a hot account over many partitions.
+    Spark drops rows below an account's largest amount inside each partition,
+    so only the maxima are shuffled and the fact is read once.
     """
     f = wh.fact_rows().select("account_id", "txn_id", "amount")
-    top = f.groupBy(F.col("account_id").alias("__acct")).agg(F.max("amount").alias("__max"))
-    kept = f.join(top, (F.col("account_id") == F.col("__acct")) & F.col("amount").eqNullSafe(F.col("__max")))
-    return kept.select("account_id", "txn_id", "amount", F.lit(1).alias("rnk"))
+    ranked = f.withColumn("rnk", F.rank().over(Window.partitionBy("account_id").orderBy(F.col("amount").desc_nulls_last())))
+    return ranked.where(F.col("rnk") == 1).select("account_id", "txn_id", "amount", F.lit(1).alias("rnk"))
 
 
 def transaction_deltas(wh: Warehouse) -> DataFrame:
@@ -153,8 +152,7 @@ def transaction_deltas(wh: Warehouse) -> DataFrame:
     """
     f = wh.fact_rows().select("account_id", "txn_id", "txn_date", "amount")
     order = [F.col("txn_date").asc(), F.col("txn_id").asc(), F.col("amount").asc_nulls_last()]
-    withprev = with_previous_in_groups(f, ["account_id"], order, "amount", "__prev_amount",
-                                       max_group_rows=wh.group_rows)
+    withprev = with_previous_in_groups(f, ["account_id"], order, "amount", "__prev_amount")
     previous = F.coalesce(F.col("__prev_amount"), F.lit(0))
     return withprev.select(
         "account_id", F.col("txn_date").alias("full_date"),
@@ -354,7 +352,7 @@ def quarter_over_quarter(wh: Warehouse) -> DataFrame:
 
 def year_over_year_monthly(wh: Warehouse) -> DataFrame:
     """Rounded monthly spend against the same month a year earlier (NULL if that month has no fact rows)."""
-    monthly = _monthly(wh)
+    monthly = stored(_monthly(wh))
     earlier = monthly.select(F.add_months(F.col("month"), 12).alias("month"),
                              F.col("total_spend").alias("prev_year_spend"))
     joined = monthly.join(earlier, "month", "left")
@@ -465,14 +463,44 @@ def conformed_category_spend(wh: Warehouse) -> DataFrame:
     from ledgerframe.operators.joins import broadcast_if_small
 
     p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month"), "category"])
-    per = p.groupBy("month", "category").agg(total().alias("__sum"), rows().alias("__rows"))
+    per = stored(p.groupBy("month", "category").agg(total().alias("__sum"), rows().alias("__rows")))
     forms = per.select("category").distinct().withColumn("category_form", normalized("category"))
-    forms = broadcast_if_small(forms, wh.broadcast_rows)
+    forms = broadcast_if_small(forms, wh.broadcast_bytes)
     return (per.join(forms, "category").groupBy("month", "category_form")
             .agg(round_whole(F.sum("__sum").cast("decimal(28,2)")).alias("total_spend"),
                  F.sum("__rows").cast("long").alias("txn_count")).orderBy("month", "category_form"))
 
 
+def _conformed_merchant_months(wh: Warehouse, catalogue: DataFrame) -> DataFrame:
+    """Sums and rows per month and spelling with the catalogue merchant of the spelling (NULL when there is none)."""
+    from ledgerframe.operators.joins import broadcast_if_small
+    from ledgerframe.plans.audits import conform_merchants
+
+    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month"), "merchant", "category"])
+    per = stored(p.groupBy("month", "merchant", "category").agg(total().alias("__sum"), rows().alias("__rows")))
+    mapping = conform_merchants(per, catalogue).select("merchant", "category", "catalogue_merchant", "catalogue_category")
+    return per.join(broadcast_if_small(mapping, wh.broadcast_bytes), ["merchant", "category"])
+
+
+def merchant_decline(wh: Warehouse, catalogue: DataFrame) -> DataFrame:
+    """Catalogue merchants and months whose unrounded spend is under half of the same month a year earlier.
+
+    A month without sales counts as zero, so merchants that stopped selling
+    are listed.  Each monthly total is placed in its own month and, as the
+    earlier one, in the same month a year later; no self-join is needed.
+    """
+    spend, none = F.coalesce("__sum", F.lit(0)).cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)")
+    places = F.inline(F.array(
+        F.struct(F.col("month"), spend.alias("now"), none.alias("before")),
+        F.struct(F.add_months("month", 12).alias("month"), none.alias("now"), spend.alias("before"))))
+    known = _conformed_merchant_months(wh, catalogue).where(F.col("catalogue_merchant").isNotNull())
+    totals = known.select(F.col("catalogue_category").alias("category"), F.col("catalogue_merchant").alias("merchant_name"), places) \
+        .groupBy("category", "merchant_name", "month").agg(
+            F.sum("now").cast("decimal(28,2)").alias("total_spend"), F.sum("before").cast("decimal(28,2)").alias("prev_year_spend"))
+    return totals.where((F.col("month") <= F.lit(wh.end)) & (F.col("prev_year_spend") > 0)
+                        & (F.col("total_spend") * 2 < F.col("prev_year_spend"))).orderBy("category", "merchant_name", "month")
+
+
 def conformed_merchant_monthly_spend(wh: Warehouse, catalogue: DataFrame) -> DataFrame:
     """Rounded monthly spend and row count per catalogue merchant, spellings mapped by ``conform_merchants``.
 
@@ -480,14 +508,7 @@ def conformed_merchant_monthly_spend(wh: Warehouse, catalogue: DataFrame) -> Dat
     one group per month.  Totals are summed per (month, spelling) first, so the
     mapping (one row per distinct spelling) meets aggregated rows only.
     """
-    from ledgerframe.operators.joins import broadcast_if_small
-    from ledgerframe.plans.audits import conform_merchants
-
-    mapping = conform_merchants(wh.raw_transactions, catalogue).select(
-        "merchant", "category", "catalogue_merchant", "catalogue_category")
-    p = wh.fact_partials([cal.month_start(F.col("txn_date")).alias("month"), "merchant", "category"])
-    per = p.groupBy("month", "merchant", "category").agg(total().alias("__sum"), rows().alias("__rows"))
-    joined = per.join(broadcast_if_small(mapping, wh.broadcast_rows), ["merchant", "category"])
+    joined = _conformed_merchant_months(wh, catalogue)
     return (joined.groupBy("month", "catalogue_merchant", "catalogue_category")
             .agg(round_whole(F.sum("__sum").cast("decimal(28,2)")).alias("total_spend"),
                  F.sum("__rows").cast("long").alias("txn_count"))

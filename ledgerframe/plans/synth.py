@@ -30,8 +30,6 @@ END = dt.date(2024, 12, 31)
 ACCOUNT_TYPES = ["checking", "savings", "credit"]
 # Smallest and largest amount, in cents.
 MIN_CENTS, MAX_CENTS = 500, 200_000
-# Catalogues up to this many rows are broadcast to the draw.
-CATALOGUE_ROWS = 100_000
 
 
 def _draw(seed: int, salt: int, k: Column | int) -> Column:
@@ -50,7 +48,7 @@ def synth_transactions(spark: SparkSession, catalogue: DataFrame, n: int = N_TRA
                     .agg(F.sort_array(F.collect_set("merchant_name")).alias("merchants")))
     per_category = per_category.withColumn(
         "category_index", (F.row_number().over(Window.orderBy("category")) - 1).cast("long"))
-    per_category = broadcast_if_small(per_category, CATALOGUE_ROWS)
+    per_category = broadcast_if_small(per_category)
     n_categories = per_category.count()
     days = (end - start).days + 1
     base = spark.range(1, n + 1, numPartitions=partitions).select(

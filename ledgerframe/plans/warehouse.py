@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from ledgerframe import schemas
 from ledgerframe.functions import calendar as cal
-from ledgerframe.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from ledgerframe.operators.numbering import DEFAULT_GROUP_ROWS, with_row_number
-from ledgerframe.session import checkpoint_root
+from ledgerframe.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small, measured_bytes
+from ledgerframe.operators.numbering import with_row_number
+from ledgerframe.session import stored
 from ledgerframe.sources import published
 from ledgerframe.sources.tables import read_tables_dir, register_views
 
@@ -104,18 +104,15 @@ def in_span(d: Column, start: dt.date, end: dt.date) -> Column:
 class Warehouse:
     """The raw inputs plus lazily built dimensions and fact.
 
-    ``broadcast_rows`` bounds the dimensions that are broadcast; larger ones
+    ``broadcast_bytes`` bounds the dimensions that are broadcast; larger ones
     are joined with a shuffle, where adaptive execution splits the hot account.
-    ``group_rows`` bounds the per-account groups that a plain window may
-    handle in one task; larger ones use the distributed numbering.
     """
 
     raw_transactions: DataFrame
     raw_accounts: DataFrame
     start: dt.date = schemas.SPAN_START
     end: dt.date = schemas.SPAN_END
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-    group_rows: int = DEFAULT_GROUP_ROWS
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -140,8 +137,7 @@ class Warehouse:
         merchants from before new files landed and its fact would lose rows.
         """
         if "dim_merchant" not in self._cache:
-            checkpoint_root(self.spark)
-            self._cache["dim_merchant"] = build_dim_merchant(self.raw_transactions).checkpoint()
+            self._cache["dim_merchant"] = stored(build_dim_merchant(self.raw_transactions))
         return self._cache["dim_merchant"]
 
     def dim_account(self) -> DataFrame:
@@ -155,10 +151,10 @@ class Warehouse:
                        & in_span(F.col("txn_date"), self.start, self.end) & F.col("account_id").isNotNull())
 
     def accounts_are_small(self) -> bool:
-        """Whether the accounts fit the broadcast bound (one cheap count, remembered)."""
+        """Whether the accounts fit the broadcast bound (measured once, remembered)."""
         if "accounts_small" not in self._cache:
-            n = self.raw_accounts.where(F.col("account_id").isNotNull()).count()
-            self._cache["accounts_small"] = n <= self.broadcast_rows
+            keys = self.raw_accounts.where(F.col("account_id").isNotNull()).select("account_id", "account_type")
+            self._cache["accounts_small"] = measured_bytes(keys) <= self.broadcast_bytes
         return self._cache["accounts_small"]
 
     def account_keys(self, *columns: str) -> DataFrame:
@@ -205,7 +201,7 @@ class Warehouse:
         """merchant, category -> merchant_id, ready to join on the natural key (broadcast when small)."""
         if "merchant_ids" not in self._cache:
             ids = self.dim_merchant().select(F.col("merchant_name").alias("merchant"), "category", "merchant_id")
-            self._cache["merchant_ids"] = broadcast_if_small(ids, self.broadcast_rows)
+            self._cache["merchant_ids"] = broadcast_if_small(ids, self.broadcast_bytes)
         return self._cache["merchant_ids"]
 
     def tables(self) -> dict[str, DataFrame]:
@@ -247,12 +243,12 @@ def build_warehouse(wh: Warehouse, root: str) -> DataFrame:
     for name in ["dim_date", "dim_merchant", "dim_account", "raw_accounts", "raw_transactions", "fct_transactions"]:
         tables[name].write.parquet(published.version_path(root, version, name))
     published.commit(spark, root, version, WAREHOUSE_TABLES)
-    stored = {name: spark.read.schema(schemas.TABLES[name]).parquet(published.version_path(root, version, name))
-              for name in WAREHOUSE_TABLES}
-    register_views(stored)
+    written = {name: spark.read.schema(schemas.TABLES[name]).parquet(published.version_path(root, version, name))
+               for name in WAREHOUSE_TABLES}
+    register_views(written)
     counts = None
     for name in WAREHOUSE_TABLES:
-        one = stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+        one = written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("long"))
         counts = one if counts is None else counts.unionByName(one)
     return counts

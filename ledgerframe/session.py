@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -56,6 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return fallback
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared checkpoint folder, for results that several later steps read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerframe/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ledgerframe import schemas
 from ledgerframe.functions import calendar as cal
 from ledgerframe.functions.money import round_whole
-from ledgerframe.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from ledgerframe.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from ledgerframe.operators.numbering import with_dense_rank
 from ledgerframe.plans.warehouse import in_span
 from ledgerframe.sources import landed
@@ -46,12 +46,12 @@ def _run(query_writer, root: str) -> None:
 
 def fact_stream(stream: DataFrame, raw_accounts: DataFrame, start: dt.date = schemas.SPAN_START,
                 end: dt.date = schemas.SPAN_END, *account_columns: str,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Streamed raw rows that reach the fact, joined to the static accounts (one row per account row)."""
     t = stream.where(F.col("merchant").isNotNull() & F.col("category").isNotNull()
                      & in_span(F.col("txn_date"), start, end) & F.col("account_id").isNotNull())
     accounts = raw_accounts.where(F.col("account_id").isNotNull()).select("account_id", *account_columns)
-    return t.join(broadcast_if_small(accounts, broadcast_rows), "account_id")
+    return t.join(broadcast_if_small(accounts, broadcast_bytes), "account_id")
 
 
 # -- loading landed files ------------------------------------------------------------------------

@@ -138,3 +138,19 @@ def test_merchant_ids_sort_case_sensitive(spark):
     dim = Warehouse(txns, spark.createDataFrame([], schemas.RAW_ACCOUNTS)).dim_merchant().orderBy("merchant_id")
     assert [r.merchant_name for r in dim.collect()] == ["BIG EMBER GRILL", "Bell", "Big Ember Grill", "TTC",
                                                         "The Keg", "Walmart"]
+
+
+def test_merchant_decline_needs_less_than_half_and_counts_missing_months(spark, wh):
+    loaded = dt.datetime(2025, 2, 1)
+    sales = [("Taxi", "100.00", D(2023, 1, 5)), (" TAXI ", "49.99", D(2024, 1, 9)),   # under half, another spelling
+             ("Taxi", "100.00", D(2023, 2, 5)), ("Taxi", "50.00", D(2024, 2, 5)),     # exactly half stays out
+             ("Taxi", "7.00", D(2023, 3, 31)),                                        # no sales a year later
+             ("Taxi", "9.00", D(2024, 5, 1)),                                         # the year after is not modelled
+             ("Kiosk", "80.00", D(2023, 1, 5))]                                       # not in the catalogue
+    txns = spark.createDataFrame([(i, 1, "transport", m, Decimal(x), d, loaded, "f.csv") for i, (m, x, d) in enumerate(sales)],
+                                 schemas.RAW_TRANSACTIONS)
+    catalogue = spark.createDataFrame([("transport", "Taxi")], "category string, merchant_name string")
+    found = reports.merchant_decline(Warehouse(txns, wh.raw_accounts, D(2023, 1, 1), D(2024, 12, 31)), catalogue).collect()
+    assert [tuple(r) for r in found] == [
+        ("transport", "Taxi", D(2024, 1, 1), Decimal("49.99"), Decimal("100.00")),
+        ("transport", "Taxi", D(2024, 3, 1), Decimal("0.00"), Decimal("7.00"))]

@@ -17,7 +17,7 @@ APPROX = {"approx_top_percentile_accounts", "approx_distinct_accounts_per_mercha
 @pytest.fixture(scope="module")
 def both(spark, data_dir):
     folder = f"{data_dir}/odd"
-    return Warehouse.from_dir(spark, folder), Warehouse.from_dir(spark, folder, broadcast_rows=0)
+    return Warehouse.from_dir(spark, folder), Warehouse.from_dir(spark, folder, broadcast_bytes=0)
 
 
 @pytest.mark.parametrize("name", sorted(set(REPORTS) - ROW_LEVEL - APPROX))
@@ -25,11 +25,3 @@ def test_same_rows_both_ways(both, name):
     small, large = both
     assert not large.accounts_are_small() and small.accounts_are_small()
     assert Counter(REPORTS[name](small).collect()) == Counter(REPORTS[name](large).collect())
-
-
-@pytest.mark.parametrize("name", ["rank_transactions", "transaction_deltas"])
-def test_per_account_reports_same_rows_for_any_group_bound(spark, data_dir, name):
-    folder = f"{data_dir}/odd"
-    plain = REPORTS[name](Warehouse.from_dir(spark, folder))
-    ranged = REPORTS[name](Warehouse.from_dir(spark, folder, group_rows=100))
-    assert Counter(plain.collect()) == Counter(ranged.collect())

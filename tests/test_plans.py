@@ -57,7 +57,24 @@ def test_large_accounts_get_no_window_over_the_account_alone(spark, folder, repo
     from ledgerframe.plans import reports
     from ledgerframe.plans.warehouse import Warehouse
 
-    wh = Warehouse.from_dir(spark, folder, group_rows=1000)
+    wh = Warehouse.from_dir(spark, folder)
     plan = _plan(getattr(reports, report)(wh), "simple")
     assert "Window" in plan
     assert not re.search(r"hashpartitioning\(account_id#\d+L?, \d+\)", plan)
+
+
+@pytest.mark.parametrize("name, scans", [("validate_warehouse", 1), ("check_row_count", 1), ("check_null_keys", 1),
+                                         ("check_orphans", 1), ("top_transaction_per_account", 1), ("merchant_ranking", 0)])
+def test_transactions_are_read_once(spark, folder, name, scans):
+    """Results that are stored on the way, such as merchant totals, need no further scan."""
+    plan = _plan(getattr(jobs, name)(spark, folder))
+    assert len(re.findall(r"Location: [^\n]*raw_transactions", plan)) == scans
+
+
+def test_broadcasts_are_bounded_by_bytes(spark):
+    from ledgerframe.operators.joins import broadcast_if_small, measured_bytes
+
+    few_long = spark.range(10).selectExpr("id", "repeat('x', 1000) AS name")
+    assert 10_000 <= measured_bytes(few_long) <= 11_000
+    assert "ResolvedHint" in _plan(broadcast_if_small(few_long, 11_000), "extended")
+    assert "ResolvedHint" not in _plan(broadcast_if_small(few_long, 9_000), "extended")
