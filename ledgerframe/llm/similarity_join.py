@@ -13,7 +13,8 @@ agree in any of 48 groups of four minimum hashes are one family; a pair at the
 similarity bound shares no group with probability 1e-8, and families are
 searched whole.  A family too large for one task is dealt into parts that all
 hold the same few members, which ties the parts' links together; what is then
-not yet linked to the family's largest component is searched in every part.
+not yet linked to the family's largest component is searched in every part
+that holds a member sharing one of its groups, by blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -165,8 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, part_doc
     centres = shared.groupBy("group").agg(F.min("class").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = shared.join(centres, "group").where("class <> centre").select(F.col("class").alias("a"), F.col("centre").alias("b"))
     families = connected_components(near).withColumnRenamed("component", "family")
-    links = _search_families(source, families, described.select("node", "n_shingles"), words, percent, part_documents,
-                             part_shingles)
+    links = _search_families(source, families, described, words, percent, part_documents, part_shingles)
 
     same = described.where("n_shingles > 0 and node is not null").join(classes.drop("groups"), prints).select(
         F.col("node").alias("a"), F.col("class").alias("b"))
@@ -175,17 +175,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, part_doc
         F.col("node").alias(key), "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 
-def _search_families(source: DataFrame, families: DataFrame, sizes: DataFrame, words: int, percent: int,
+def _search_families(source: DataFrame, families: DataFrame, described: DataFrame, words: int, percent: int,
                      part_documents: int, part_shingles: int) -> DataFrame:
-    members = staged(families.join(sizes.groupBy("node").agg(F.sum("n_shingles").alias("n")), "node"))
+    members = staged(families.join(described.groupBy("node").agg(F.sum("n_shingles").alias("n")), "node"))
     total = members.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    fills = F.ceil(F.greatest(F.count(F.lit(1)) / part_documents, F.sum("n") / part_shingles)).cast("int")
     together = 1 + max(total[0] // part_shingles, total[1] // part_documents)
-    parts = members.groupBy("family").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.ceil(F.greatest(F.count(F.lit(1)) / part_documents, F.sum("n") / part_shingles)).cast("int").alias("parts"))
+    parts = members.groupBy("family").agg(F.count(F.lit(1)).alias("size"), fills.alias("parts"))
     # Small families share tasks; a large one has tasks of its own.
     task = F.when(F.col("parts") > 1, F.xxhash64("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(together)))
-    dealt = members.join(parts, "family").select("node", F.struct(
+    dealt = members.join(parts, "family").select("node", "n", F.struct(
         task.alias("task"), "family", "size", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")).alias("place"))
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -193,20 +192,20 @@ def _search_families(source: DataFrame, families: DataFrame, sizes: DataFrame, w
         return batch.drop_columns(["text"]).append_column("shingles", pa.array(data, pa.binary()))
 
     node_type = source.schema["node"].dataType.simpleString()
-    chosen = source.join(dealt.hint("shuffle_hash"), "node").select("node", "place", "text")
+    chosen = source.join(dealt.drop("n").hint("shuffle_hash"), "node").select("node", "place", "text")
     sets = staged(map_batches(chosen, shingles, StructType(
         [*chosen.schema.fields[:2], StructField("shingles", BinaryType())])).select("node", "place.*", "shingles"))
 
     def search(asking: DataFrame) -> DataFrame:
-        """Links between the rows that ask and the rows that are held in the same part of a task."""
-        return asking.select("node", "task", "part", "asks", "holds", "shingles").groupBy("task", "part").applyInArrow(
+        """Links between the rows that ask and the rows that are held in the same block of a part."""
+        return asking.select("node", "task", "part", "block", "asks", "holds", "shingles").groupBy("task", "part", "block").applyInArrow(
             _linked(words, percent), f"a {node_type}, b {node_type}")
 
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     ties = F.pmod(F.xxhash64(F.lit("tie"), F.xxhash64("node")), F.greatest(F.floor(F.col("size") / 32), F.lit(1))) == 0
     found = staged(search(sets.withColumns({
         "part": F.explode(F.when((F.col("parts") > 1) & ties, every_part).otherwise(F.array("part"))),
-        "asks": F.lit(True), "holds": F.lit(True)})))
+        "block": F.lit(0), "asks": F.lit(True), "holds": F.lit(True)})))
 
     large = sets.where("parts > 1")
     joined = large.select("node", "family").join(connected_components(found), "node", "left").withColumn(
@@ -216,10 +215,20 @@ def _search_families(source: DataFrame, families: DataFrame, sizes: DataFrame, w
     apart = staged(joined.join(largest, "family").where("component <> largest").select("node").distinct())
     if apart.isEmpty():
         return found
-    held = large.withColumns({"asks": F.lit(False), "holds": F.lit(True)})
-    asking = large.join(apart, "node").withColumns({"other": F.explode(every_part), "asks": F.lit(True), "holds": F.lit(False)})
-    asking = asking.where("other <> part").withColumn("part", F.col("other")).select(*held.columns)
-    return found.union(search(held.union(asking)))
+
+    # Similar sets share a group, so a row asks only where one of its groups is held.
+    grouped = described.where("n_shingles > 0").select("node", "groups").join(dealt.where("place.parts > 1"), "node").select(
+        "node", "n", "place.task", "place.part", F.explode("groups").alias("group"))
+    holders = grouped.select("task", "group", F.col("part").alias("other")).distinct()
+    asked = staged(grouped.join(apart, "node").join(holders, ["task", "group"]).where("other <> part").select(
+        "node", "n", "task", F.col("other").alias("part")).distinct())
+    blocks = asked.groupBy("task", "part").agg(fills.alias("blocks"))
+    block = F.pmod(F.xxhash64(F.lit("block"), F.xxhash64("node")), "blocks").cast("int")
+    places = asked.join(blocks, ["task", "part"]).select("node", "part", block.alias("block"))
+    asking = large.drop("part").join(places, "node").withColumns({"asks": F.lit(True), "holds": F.lit(False)})
+    held = large.join(F.broadcast(blocks), ["task", "part"]).withColumns({
+        "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "asks": F.lit(False), "holds": F.lit(True)})
+    return found.union(search(held.drop("blocks").unionByName(asking)))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
