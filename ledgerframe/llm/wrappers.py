@@ -159,27 +159,43 @@ def main_text(html: str | None, element: str) -> str:
     return " ".join(blocks if seen or not element else fallback)
 
 
-def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+def _aligned(shapes: list[str]) -> str:
+    """One wrapper for all shapes, each given as text."""
+    first, *others = sorted(shapes)
+    wrapper = json.loads(first)
+    for shape in others:
+        wrapper = align(wrapper, json.loads(shape))
+    return json.dumps(wrapper)
+
+
+def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html", task_shapes: int = 500) -> DataFrame:
     """``host``, ``wrapper`` (as text) and ``element`` for every host, from the shapes of all its pages.
 
     Pages of a host mostly share a few shapes, so equal ones are counted where
     they are read and a host with very many pages sends only its different
-    shapes.  Pages without an address belong to the host "".
+    shapes.  A host with more than ``task_shapes`` of them is aligned in parts
+    of about that size, and the parts' wrappers in further rounds.  Pages without an address belong to the host "".
     """
     def shapes(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [json.dumps(page_shape(value or "")[2]) for value in batch.column("html").to_pylist()]
         return pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.string())], ["host", "shape"])
 
-    def infer(table: pa.Table) -> pa.Table:
-        wrapper: list | None = None
-        for shape in sorted(table.column("shape").to_pylist()):
-            wrapper = json.loads(shape) if wrapper is None else align(wrapper, json.loads(shape))
-        return pa.table({"host": table.column("host")[:1], "wrapper": pa.array([json.dumps(wrapper)], pa.string()),
-                         "element": pa.array([main_element(["", "", wrapper or []])], pa.string())})
+    def merge(table: pa.Table) -> pa.Table:
+        return pa.table({"host": table.column("host")[:1], "shape": pa.array([_aligned(table.column("shape").to_pylist())], pa.string())})
+
+    def name_element(batch: pa.RecordBatch) -> pa.RecordBatch:
+        elements = [main_element(["", "", json.loads(wrapper)]) for wrapper in batch.column("shape").to_pylist()]
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(elements, pa.string())], ["host", "wrapper", "element"])
 
     rows = pages.select(host_of(url).alias("host"), F.col(html).alias("html"))
-    return map_batches(rows, shapes, "host string, shape string").distinct().groupBy("host").applyInArrow(
-        infer, "host string, wrapper string, element string")
+    found, parts = map_batches(rows, shapes, "host string, shape string").distinct(), 0
+    while parts != 1:
+        found = staged(found)
+        most = found.groupBy("host").count().agg(F.max("count")).first()[0] or 1
+        parts = -(-most // task_shapes)
+        found = found.withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(parts))).groupBy("host", "part").applyInArrow(
+            merge, "host string, shape string")
+    return map_batches(found, name_element, "host string, wrapper string, element string")
 
 
 def host_of(url: str):
