@@ -55,7 +55,7 @@ def _events(html: str):
 
 
 def _is_aside(tag: str, names: str) -> bool:
-    return tag in _ASIDE or bool(names and _ASIDE_NAMES.search(names))
+    return tag in _ASIDE or bool(names and tag not in ("body", *_MAIN) and _ASIDE_NAMES.search(names))
 
 
 def page_shape(html: str) -> list:
