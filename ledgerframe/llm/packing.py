@@ -9,6 +9,7 @@ join on their rank among the pieces of the same length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -29,15 +30,25 @@ _SPACES, _CUTS = re.compile(r" \s"), re.compile(r"(?= \S)")
 _CACHED_WORDS, _LONGEST_CACHED = 500_000, 64
 
 
+def added_tokens(ranks_path: str) -> tuple[tuple[str, int], ...]:
+    """Strings that are one token wherever they stand, from the JSON file of the same name beside the ranks."""
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        tokens = json.load(file)["added_tokens"]
+    for token in tokens:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"an added token that depends on what stands beside it: {token['content']}")
+    return tuple((token["content"], token["id"]) for token in tokens)
+
+
 @lru_cache(maxsize=1)
-def word_encoder(ranks: bytes) -> Callable[[list[str]], Iterator[bytes]]:
+def word_encoder(ranks: bytes, added: tuple[tuple[str, int], ...] = ()) -> Callable[[list[str]], Iterator[bytes]]:
     """Encode texts word by word, remembering the identifiers of frequent words.
 
     ``ranks`` is a file of base64 tokens and their identifiers.  The splitting
     pattern never joins a space that something visible follows to what stands
     before it, so a text may be cut there and every part encoded by itself.
-    Strings that name special tokens are ordinary text.  Identifiers come as
-    little-endian unsigned 32-bit numbers.  A worker keeps its encoder, and so
+    Texts are first split at the ``added`` tokens, which are never ordinary
+    text.  Identifiers come as little-endian unsigned 32-bit numbers.  A worker keeps its encoder, and so
     the words it knows, from task to task.
     """
     import tiktoken
@@ -45,9 +56,14 @@ def word_encoder(ranks: bytes) -> Callable[[list[str]], Iterator[bytes]]:
     tokens = {b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
     encode = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
     known: dict[str, bytes] = {}
+    marks = {mark: number.to_bytes(4, "little") for mark, number in added}
+    marked = re.compile(f"({'|'.join(map(re.escape, sorted(marks, key=len, reverse=True)))})") if marks else None
 
     def identifiers(texts: list[str]) -> Iterator[bytes]:
         for text in texts:
+            if marked and marked.search(text):
+                yield b"".join(marks[part] if part in marks else next(identifiers([part])) for part in marked.split(text))
+                continue
             if text.endswith(" ") or _SPACES.search(text):
                 parts = _CUTS.split(text)
             else:
@@ -74,15 +90,15 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
     which takes what is left over.  Columns: the key, ``piece`` (from 0),
     ``start`` (the document's identifiers before it), ``length`` and
     ``token_ids`` (little-endian unsigned 32-bit numbers).  A null text is
-    empty and so has the closing identifier alone.  The tokenizer file is read
+    empty and so has the closing identifier alone.  The tokenizer files are read
     by the driver and sent to the executors.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        vocabulary = docs.sparkSession.sparkContext.broadcast((file.read(), added_tokens(path)))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = word_encoder(vocabulary.value)
+        encode = word_encoder(*vocabulary.value)
         keys, texts = batch.column(0), batch.column(1)
         rows, numbers, starts, lengths, pieces = [], [], [], [], []
         for row, ids in enumerate(encode([value or "" for value in texts.to_pylist()])):
