@@ -3,7 +3,7 @@
 Three patterns are certain by themselves: values assigned to a telling name,
 access identifiers and long hexadecimal strings.  Two more are weak: an opaque
 token may be a secret or a product number, and an address may be harmless.  An
-interval join links them to their complements: an opaque token counts when an
+interval join links them to their complements beside them: an opaque token counts when an
 access identifier or an address stands within the same scope, an address when
 a certain credential does.
 """
@@ -58,8 +58,8 @@ def find_secrets(docs: DataFrame, scope: int = 200, key: str = "doc_id", text: s
     """The key of each row with ``spans``: kind, start and end of each credential, in order of place.
 
     Places count characters from 0, ends are exclusive.  Weak parts are in the
-    list if a complement begins or ends within ``scope`` characters of them and
-    no certain part overlaps them.  Null and empty texts have no spans; rows
+    list if a complement begins or ends within ``scope`` characters of them
+    without overlapping them, and no certain part overlaps them.  Null and empty texts have no spans; rows
     repeated whole are each listed.
     """
     rows = staged(docs.select(
@@ -82,7 +82,7 @@ def find_secrets(docs: DataFrame, scope: int = 200, key: str = "doc_id", text: s
     for part in PARTS:
         if part.complements:
             others = near.where(F.col("kind").isin([_NAMES.index(name) for name in part.complements])).alias("b")
-            linked = weak.where(F.col("kind") == _NAMES.index(part.name)).alias("a").join(others, same & close, "left_semi")
+            linked = weak.where(F.col("kind") == _NAMES.index(part.name)).alias("a").join(others, same & close & ~over, "left_semi")
             covered = _by_cell(linked.drop("cell"), scope, 0).alias("a").join(long_cells, same & over, "left_semi")
             found = found.union(linked.drop("cell").join(covered.drop("cell").distinct(), ["row", "kind", "start", "end"], "left_anti"))
 
