@@ -27,8 +27,6 @@ _WORD_BYTES = bytes(
     byte + 32 if 65 <= byte <= 90 else byte if byte >= 128 or 97 <= byte <= 122 or 48 <= byte <= 57 else 32
     for byte in range(256))
 
-_TEXT = "text searched"
-
 
 def benchmark_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
@@ -87,12 +85,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     as hits but are not listed.
     """
     columns = [c for c in docs.columns if c not in ("n_words", "n_hit", "hit_items")]
-    found = docs.select(F.struct(*columns, F.col(text).alias(_TEXT)).alias("row"), F.lit(None).cast("binary").alias("hits"),
+    found = docs.select(F.struct("*").alias("row"), F.lit(None).cast("binary").alias("hits"),
                         F.array().cast("array<string>").alias("items"))
     queries = benchmark.select(F.col(item).cast("string"), item_text).toLocalIterator()
     block = [tuple(row) for row in islice(queries, block_items)]
     while True:
-        search = _search_block(docs.sparkSession.sparkContext.broadcast(block), window)
+        search = _search_block(docs.sparkSession.sparkContext.broadcast(block), window, text)
         found = map_batches(found, search, found.schema)
         if not (block := [tuple(row) for row in islice(queries, block_items)]):
             break
@@ -103,16 +101,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
         F.array_sort("items").alias("hit_items"))
 
 
-def _search_block(block, window: int):
+def _search_block(block, window: int, text: str):
     built: list[list[PassageSearch]] = []
 
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not built:
             built.append(_searches(block.value, window))
         hits, items = [], []
-        texts = batch.column(0).field(_TEXT).to_pylist()
-        for text, before, known in zip(texts, batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            words = benchmark_words(text)
+        texts = batch.column(0).field(text).to_pylist()
+        for value, before, known in zip(texts, batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            words = benchmark_words(value)
             hit = np.zeros(len(words), bool) if before is None else np.frombuffer(before, np.uint8) == ord("1")
             found = set(known)
             for one in built[0]:

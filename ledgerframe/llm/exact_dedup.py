@@ -8,8 +8,9 @@ sample stays small however long the texts are.
 
 A text that fills more than an average partition by itself is resolved
 beforehand: its copies meet in a map-side aggregate, fewer such texts exist
-than partitions, and that short list is broadcast.  Its rows are never sorted
-or moved.
+than partitions, and that short list is broadcast.  Its rows are not sorted or
+moved.  Which row stays follows from the rows' content alone, so it does not
+matter how each read splits the files.
 """
 
 from __future__ import annotations
@@ -42,10 +43,9 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def _mark(docs: DataFrame, key: str, text: str) -> DataFrame:
-    order = F.struct(-F.length(text_of(text)), F.col(key).isNull(), F.col(key).alias("key"),
-                     F.monotonically_increasing_id().alias("row"))
+    place = F.struct(-F.length(text_of(text)), F.col(key).isNull(), F.col(key).alias("key"))
     normal = F.regexp_replace(text_of(text), WHITE_SPACE, "")
-    rows = docs.select(F.struct("*").alias("doc"), order.alias("place"), F.sha2(normal, 256).alias("text_sha256"),
+    rows = docs.select(F.struct("*").alias("doc"), place.alias("place"), F.sha2(normal, 256).alias("text_sha256"),
                        F.substring(normal, 1, _SPLITTER_CHARACTERS).alias("start"))
 
     ways = partitions(docs)
@@ -58,9 +58,13 @@ def _mark(docs: DataFrame, key: str, text: str) -> DataFrame:
         .withColumn("print", F.xxhash64("text_sha256"))
         .repartitionByRange(ways, "start", "print")
         .withColumn("normal", F.regexp_replace(F.coalesce(F.col("doc")[text], F.lit("")), WHITE_SPACE, ""))
-        .select("doc", "place", "text_sha256", F.first("place").over(equal.orderBy("place")).alias("best"),
-                F.count(F.lit(1)).over(equal).alias("group_size"))
+        .select("doc", "text_sha256", F.first("place").over(equal.orderBy("place")).alias("best"),
+                F.count(F.lit(1)).over(equal).alias("group_size"),
+                (F.row_number().over(equal.orderBy("place")) == 1).alias("kept"))
     )
-    found = neighbours.unionByName(rows.drop("start").join(crowded, "text_sha256"))
-    return found.select("doc", F.col("best.key").alias("keep_id"), "group_size",
-                        (F.col("place.row") == F.col("best.row")).alias("kept"), "text_sha256")
+    # Rows repeated whole tie for the best place; only these are compared, all within one read.
+    frequent = rows.drop("start").join(crowded, "text_sha256")
+    tied = frequent.where("place = best").withColumn("kept", F.row_number().over(Window.partitionBy("text_sha256").orderBy("place")) == 1)
+    behind = frequent.where("place <> best").withColumn("kept", F.lit(False))
+    found = neighbours.unionByName(tied.drop("place")).unionByName(behind.drop("place"))
+    return found.select("doc", F.col("best.key").alias("keep_id"), "group_size", "kept", "text_sha256")

@@ -56,12 +56,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int, key: str, t
 
 def with_score(docs: DataFrame, score: Callable[[list[str]], list[float]], name: str, text: str) -> DataFrame:
     """All columns and the score of each text; an input column of that name is replaced."""
-    columns = [c for c in docs.columns if c != name]
-    rows = docs.select(F.struct(*columns).alias("row"), text_of(text).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
 
     def add(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score(batch.column("text").to_pylist()), pa.float64())],
-                                          ["row", "score"])
+        texts = [value or "" for value in batch.column("row").field(text).to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score(texts), pa.float64())], ["row", "score"])
 
     schema = StructType([rows.schema["row"], StructField("score", DoubleType())])
-    return map_batches(rows, add, schema).select(*(F.col("row")[c].alias(c) for c in columns), F.col("score").alias(name))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != name]
+    return map_batches(rows, add, schema).select(*kept, F.col("score").alias(name))

@@ -9,77 +9,17 @@ join on their rank among the pieces of the same length.
 
 from __future__ import annotations
 
-import json
-import os
-import re
-from array import array
-from base64 import b64decode
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.frames import map_batches, partitions, staged
+from ledgerframe.llm.frames import partitions, staged
+from ledgerframe.llm.tokens import TokenEncoder, tokenizer_definition
 
 _PLAN_SCHEMA = "length long, first_rank long, n_ranks long, first_sequence long, offset long"
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACES, _CUTS = re.compile(r" \s"), re.compile(r"(?= \S)")
-_CACHED_WORDS, _LONGEST_CACHED = 500_000, 64
-
-
-def added_tokens(ranks_path: str) -> tuple[tuple[str, int], ...]:
-    """Strings that are one token wherever they stand, from the JSON file of the same name beside the ranks."""
-    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
-        tokens = json.load(file)["added_tokens"]
-    for token in tokens:
-        if token["single_word"] or token["lstrip"] or token["rstrip"]:
-            raise ValueError(f"an added token that depends on what stands beside it: {token['content']}")
-    return tuple((token["content"], token["id"]) for token in tokens)
-
-
-@lru_cache(maxsize=1)
-def word_encoder(ranks: bytes, added: tuple[tuple[str, int], ...] = ()) -> Callable[[list[str]], Iterator[bytes]]:
-    """Encode texts word by word, remembering the identifiers of frequent words.
-
-    ``ranks`` is a file of base64 tokens and their identifiers.  The splitting
-    pattern never joins a space that something visible follows to what stands
-    before it, so a text may be cut there and every part encoded by itself.
-    Texts are first split at the ``added`` tokens, which are never ordinary
-    text.  Identifiers come as little-endian unsigned 32-bit numbers.  A worker keeps its encoder, and so
-    the words it knows, from task to task.
-    """
-    import tiktoken
-
-    tokens = {b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
-    encode = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
-    known: dict[str, bytes] = {}
-    marks = {mark: number.to_bytes(4, "little") for mark, number in added}
-    marked = re.compile(f"({'|'.join(map(re.escape, sorted(marks, key=len, reverse=True)))})") if marks else None
-
-    def identifiers(texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if marked and marked.search(text):
-                yield b"".join(marks[part] if part in marks else next(identifiers([part])) for part in marked.split(text))
-                continue
-            if text.endswith(" ") or _SPACES.search(text):
-                parts = _CUTS.split(text)
-            else:
-                parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _CUTS.split(text)
-            found = list(map(known.get, parts))
-            if None in found:
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
-                for at, part in enumerate(parts):
-                    if found[at] is None:
-                        found[at] = known.get(part) or array("I", encode(part)).tobytes()
-                        if len(part) < _LONGEST_CACHED:
-                            known[part] = found[at]
-            yield b"".join(found)
-
-    return identifiers
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 1024, end_id: int = 2,
@@ -90,19 +30,16 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
     which takes what is left over.  Columns: the key, ``piece`` (from 0),
     ``start`` (the document's identifiers before it), ``length`` and
     ``token_ids`` (little-endian unsigned 32-bit numbers).  A null text is
-    empty and so has the closing identifier alone.  The tokenizer files are read
-    by the driver and sent to the executors.
+    empty and so has the closing identifier alone; repeated rows are cut each by
+    itself.  The tokenizer's file is read by the driver and sent to the executors.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast((file.read(), added_tokens(path)))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = word_encoder(*vocabulary.value)
+    def cut(batch: pa.RecordBatch, encoder: TokenEncoder) -> pa.RecordBatch:
         keys, texts = batch.column(0), batch.column(1)
         rows, numbers, starts, lengths, pieces = [], [], [], [], []
-        for row, ids in enumerate(encode([value or "" for value in texts.to_pylist()])):
-            data = ids + end_id.to_bytes(4, "little")
+        for row, text in enumerate(texts.to_pylist()):
+            data = encoder.encode(text) + end_id.to_bytes(4, "little")
             total = len(data) // 4
             cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
             for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
@@ -113,9 +50,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
              pa.array(lengths, pa.int64()), pa.array(pieces, pa.binary())],
             ["key", "piece", "start", "length", "token_ids"])
 
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TokenEncoder(vocabulary.value)
+        return (cut(batch, encoder) for batch in batches if batch.num_rows)
+
     key_type = docs.schema[key].dataType.simpleString()
-    found = map_batches(docs.select(F.col(key), F.col(text)), cut,
-                        f"key {key_type}, piece int, start long, length long, token_ids binary")
+    found = docs.select(F.col(key), F.col(text)).mapInArrow(
+        cut_all, f"key {key_type}, piece int, start long, length long, token_ids binary")
     return found.withColumnRenamed("key", key)
 
 

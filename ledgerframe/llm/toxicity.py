@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from ledgerframe.llm.frames import labelled_sample, map_batches, staged, text_of
+from ledgerframe.llm.frames import labelled_sample, map_batches, staged
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -76,10 +76,10 @@ def _learn_lexicon(texts: DataFrame, size: int, least_share: float, least_odds:
 
 def _with_features(docs: DataFrame, lexicon: dict[str, float], text: str) -> DataFrame:
     """``row`` with the columns of the input and ``features``."""
-    rows = docs.select(F.struct("*").alias("row"), text_of(text).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [features(value, lexicon) for value in batch.column("text").to_pylist()]
+        found = [features(value or "", lexicon) for value in batch.column("row").field(text).to_pylist()]
         return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.list_(pa.float64()))], ["row", "features"])
 
     described = map_batches(rows, describe, StructType([rows.schema["row"], StructField("features", ArrayType(DoubleType()))]))
@@ -91,9 +91,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, lexicon
     """Learn from the labelled documents (``label`` 1 toxic, 0 not), at most ``sample`` of them.
 
     A quarter of the sample is kept from the trees for the calibration.
-    Labels of unknown documents are ignored; both labels must occur.
+    Labels of unknown documents are ignored; an error is raised unless both labels occur.
     """
     texts = staged(labelled_sample(docs, labels.withColumn("label", labels["label"].cast("double")), sample, key, text))
+    if texts.select("label").distinct().count() < 2:
+        raise ValueError("toxicity is learned from documents of both labels")
     lexicon = _learn_lexicon(texts, lexicon_size, least_share, least_odds)
     rows = staged(_with_features(texts, lexicon, "text").select(
         "features", "row.label", (F.pmod(F.xxhash64("row.text"), F.lit(4)) == 0).alias("calibrates")))

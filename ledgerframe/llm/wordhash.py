@@ -18,15 +18,18 @@ _SPACE = 32
 
 
 class _Powers:
-    """Powers of the base and of its inverse modulo 2**64, extended when a longer text arrives."""
+    """Powers of the base and of its inverse modulo 2**64; those that only a very long text needs are not kept."""
+
+    _KEPT = 1 << 17
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > self._KEPT:
+            return self._series(_BASE, n), self._series(_BASE_INVERSE, n)
         if n > len(self.up):
-            size = max(1 << 16, 1 << (n - 1).bit_length())
-            self.up, self.down = (self._series(base, size) for base in (_BASE, _BASE_INVERSE))
+            self.up, self.down = (self._series(base, self._KEPT) for base in (_BASE, _BASE_INVERSE))
         return self.up[:n], self.down[:n]
 
     @staticmethod
