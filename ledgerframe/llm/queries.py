@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm.decontaminate import find_passages
 from ledgerframe.llm.exact_dedup import mark_copies
+from ledgerframe.llm.filter_audit import audit_orders, count_failures
+from ledgerframe.llm.item_search import rank_documents
 from ledgerframe.llm.packing import pack, tokenize_pieces
 from ledgerframe.llm.quality import fit_quality, score_quality
 from ledgerframe.llm.repeats import remove_repeats
 from ledgerframe.llm.secrets import describe_spans, find_secrets
 from ledgerframe.llm.similarity_join import near_duplicates
+from ledgerframe.llm.token_files import read_token_files, write_token_files
 from ledgerframe.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerframe.llm.wrappers import extract_text
+from ledgerframe.session import run_folder
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +102,32 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
     return extract_text(pages).select("page_id", "url", F.col("main_text").alias("text"),
                                       F.length("main_text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), k=10)
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded into compressed files and read back from them."""
+    folder = run_folder(spark, "token-files")
+    write_token_files(_documents(spark, tables_dir), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                                                  F.crc32("token_ids").alias("ids_crc32"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order they could run in.
+
+    The files present are streamed in ``batches`` micro-batches.
+    """
+    path = f"{tables_dir}/documents.parquet"
+    documents = spark.read.parquet(path)
+    files = -(-len(documents.inputFiles()) // batches)
+    # Given as a pattern, the path may be a single file as well as a folder.
+    arriving = spark.readStream.schema(documents.schema).option("maxFilesPerTrigger", max(1, files)).parquet(f"{tables_dir}/{{documents}}.parquet")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select(
+        "doc_id", F.expr("int(quality <=> 1)").alias("good"), F.expr("int(toxic <=> 1)").alias("toxic"))
+    counters = count_failures(arriving.select("doc_id", "text", F.col("lang").alias("part")), labels, run_folder(spark, "filter-audit"))
+    return audit_orders(counters)
