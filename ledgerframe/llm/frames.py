@@ -40,6 +40,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
         for batch in batches:
             if batch.num_rows and (out := function(batch)) is not None:
                 yield out
+        # The worker lives on and serves other tasks; what this one needed goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(over, schema)
 

@@ -95,7 +95,7 @@ def _count_corpus(docs: DataFrame, index: ItemIndex) -> tuple[int, int, dict[int
             for text in batch.column("text").to_pylist():
                 length, found = shared.value.count(text)
                 totals.update(found.keys())
-                totals.update({-1: length > 0, -2: length})
+                totals.update({-1: int(length > 0), -2: length})
         yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int64()), pa.array(totals.values(), pa.int64())], ["place", "n"])
 
     rows = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()

@@ -20,6 +20,7 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # The same words, found faster, for texts whose characters the standard library puts into the same classes.
 _LATIN_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _LATIN_TEXT = re.compile(r"[\x00-\x1B\x20-\xB1\xB4-\xB8\xBA\xBB\xBF-ɏ]*")
+_CUT = re.compile(r" (?=\S)")
 # How these models write bytes: printable ones as themselves, the others as the letters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _WRITTEN = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
@@ -43,48 +44,49 @@ def _load(definition: bytes) -> tuple[Tokenizer, re.Pattern | None]:
     return Tokenizer.from_buffer(definition), re.compile("|".join(added)) if added else None
 
 
+class _Words(dict):
+    """Identifiers of the words last met, at most 200,000; others are encoded when they are looked up."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenize = tokenizer.model.tokenize
+        self._before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._before.get(word)
+        if ids is None:
+            written = word.replace(" ", "Ġ") if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_WRITTEN)
+            ids = array("I", [token.id for token in self._tokenize(written)]).tobytes()
+        if len(word) < _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED_WORDS:
+                self._before = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class TokenEncoder:
     """Encodes texts as little-endian unsigned 32-bit identifiers, without special tokens of its own.
 
     One encoder serves one task: a worker keeps the tokenizer, but the words
-    remembered, those last met and at most 200,000, go with the encoder.
+    remembered go with the encoder.
     """
 
     def __init__(self, definition: bytes) -> None:
         self._tokenizer, self._added = _load(definition)
-        self._known: dict[str, bytes] = {}
-        self._known_before: dict[str, bytes] = {}
+        self._words = _Words(self._tokenizer)
 
     def encode(self, text: str | None) -> bytes:
         """All identifiers of a text; null and empty texts have none."""
         text = text or ""
         if self._added and self._added.search(text):
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(text) <= _SLICE:
-            return self._encode(text)
         # A space that something visible follows never belongs to what stands before it, so long texts are cut there.
-        cuts, start = [0], _SLICE
-        while cut := re.compile(r" \S").search(text, start):
+        cuts = [0]
+        while len(text) - cuts[-1] > _SLICE and (cut := _CUT.search(text, cuts[-1] + _SLICE)):
             cuts.append(cut.start())
-            start = cut.start() + _SLICE
         return b"".join(self._encode(text[start:end]) for start, end in zip(cuts, [*cuts[1:], len(text)]))
 
     def _encode(self, text: str) -> bytes:
         words = (_LATIN_WORDS if _LATIN_TEXT.fullmatch(text) else _WORDS).findall(text)
-        found = list(map(self._known.get, words))
-        if None in found:
-            for at, ids in enumerate(found):
-                if ids is None:
-                    found[at] = self._recall(words[at])
-        return b"".join(found)
-
-    def _recall(self, word: str) -> bytes:
-        ids = self._known.get(word) or self._known_before.get(word)
-        if ids is None:
-            written = word.replace(" ", "Ġ") if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_WRITTEN)
-            ids = array("I", [token.id for token in self._tokenizer.model.tokenize(written)]).tobytes()
-        if len(word) < _LONGEST_REMEMBERED:
-            if len(self._known) >= _REMEMBERED_WORDS:
-                self._known, self._known_before = {}, self._known
-            self._known[word] = ids
-        return ids
+        return b"".join(map(self._words.__getitem__, words))
