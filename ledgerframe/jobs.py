@@ -9,12 +9,14 @@ output under the session's shared checkpoint folder (see
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe import schemas
-from ledgerframe.plans import approx, audits, export, incremental, quality, reports, synth, views
+from ledgerframe.plans import (approx, audits, clean, cube, export, history, incremental, patterns, quality, refresh, reports, segments, synth,
+                               views)
 from ledgerframe.plans.warehouse import Warehouse
 from ledgerframe.plans.warehouse import build_warehouse as _build_warehouse
 from ledgerframe.session import checkpoint_root, run_folder
@@ -35,6 +37,11 @@ def _shared(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerframe/{name}"
 
 
+def _own(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """A shared folder for one input only, so that loads of different tables never mix."""
+    return f"{_shared(spark, name)}/{sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 # -- sources and model ------------------------------------------------------------------------
 
 def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +86,7 @@ def generate_source_data(spark, tables_dir):
 def load_transaction_files(spark, tables_dir):
     """Parse the landed lines once, store valid rows and quarantined lines, append new files to the raw table."""
     lines = read_tables_dir(spark, tables_dir, "txn_files")
-    root = _shared(spark, "loaded")
+    root = _own(spark, "loaded", tables_dir)
     version = published.new_version()
     landed.write_parsed(landed.parse_lines(lines), published.version_path(root, version, "parsed"))
     published.commit(spark, root, version, ["parsed"])
@@ -96,6 +103,25 @@ def load_transaction_files(spark, tables_dir):
     return landed.valid_rows(stored)
 
 
+def refresh_warehouse_from_files(spark, tables_dir):
+    lines = read_tables_dir(spark, tables_dir, "txn_files")
+    return refresh.refresh_from_files(_wh(spark, tables_dir), lines, _own(spark, "refreshed", tables_dir))
+
+
+def build_clean_transactions(spark, tables_dir):
+    catalogue = read_tables_dir(spark, tables_dir, "merchant_catalogue")
+    return clean.build_clean_transactions(_wh(spark, tables_dir), catalogue, _own(spark, "clean", tables_dir))
+
+
+def segment_accounts(spark, tables_dir):
+    return segments.segment_accounts(read_tables_dir(spark, tables_dir, "raw_transactions"),
+                                     read_tables_dir(spark, tables_dir, "merchant_catalogue"), segments=5)
+
+
+def forecast_category_spend(spark, tables_dir):
+    return history.forecast_category_spend(_wh(spark, tables_dir), months=3)
+
+
 def incremental_fact_refresh(spark, tables_dir):
     wh = _wh(spark, tables_dir)
     return incremental.refresh_in_runs(spark, run_folder(spark, "fact-refresh"), wh.raw_transactions,
@@ -134,7 +160,8 @@ def check_row_count(spark, tables_dir):
 
 
 def check_null_keys(spark, tables_dir):
-    return quality.check_null_keys(_wh(spark, tables_dir))
+    """Counted on the raw tables; the stored fact is checked whenever it is built."""
+    return quality.count_rows(_wh(spark, tables_dir)).select("null_accounts", "null_merchants", "null_dates")
 
 
 def check_orphans(spark, tables_dir):
@@ -421,3 +448,25 @@ def conformed_merchant_monthly_spend(spark, tables_dir):
 
 def merchant_decline(spark, tables_dir):
     return reports.merchant_decline(_wh(spark, tables_dir), read_tables_dir(spark, tables_dir, "merchant_catalogue"))
+
+
+# -- patterns and history -------------------------------------------------------------------------
+
+def match_refunds(spark, tables_dir):
+    return patterns.match_refunds(read_tables_dir(spark, tables_dir, "raw_transactions"))
+
+
+def recurring_payments(spark, tables_dir):
+    return patterns.recurring_payments(read_tables_dir(spark, tables_dir, "raw_transactions"), min_months=3)
+
+
+def build_dashboard_cube(spark, tables_dir):
+    return cube.build_dashboard_cube(_wh(spark, tables_dir), _shared(spark, "dashboard"))
+
+
+def account_cohort_retention(spark, tables_dir):
+    return history.account_cohort_retention(_wh(spark, tables_dir))
+
+
+def spend_restatement(spark, tables_dir):
+    return history.spend_restatement(_wh(spark, tables_dir))

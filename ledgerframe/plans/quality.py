@@ -58,6 +58,16 @@ def check_null_keys(wh: Warehouse) -> DataFrame:
         F.count_if(F.col("date_id").isNull()).alias("null_dates"))
 
 
+def check_stored_fact(wh: Warehouse, fact: DataFrame) -> None:
+    """Raise an error when a stored fact lost or gained rows against the raw tables, or has a NULL key."""
+    expected = count_rows(wh).first()["fct_count"]
+    found = fact.agg(F.count(F.lit(1)).alias("rows"), *(
+        F.count_if(F.col(key).isNull()).alias(key) for key in ("account_id", "merchant_id", "date_id"))).first().asDict()
+    rows = found.pop("rows")
+    if rows != expected or any(found.values()):
+        raise ValueError(f"the stored fact has {rows} rows where the raw tables make {expected}, and NULL keys: {found}")
+
+
 def orphan_flags(wh: Warehouse) -> DataFrame:
     """Every raw row with three flags: no matching account, no merchant pair, date missing or outside the span."""
     ids = wh.raw_accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct() \
@@ -90,9 +100,8 @@ def spot_check(wh: Warehouse, n: int = 5) -> DataFrame:
         .where(F.col("__lf_r") <= n).drop("__lf_r")
     accounts = wh.dim_account().select("account_id", "account_name", "account_type")
     dates = wh.dim_date().select("date_id", "full_date", "month_name", "quarter", "is_weekend")
-    merchants = wh.dim_merchant().withColumnRenamed("merchant_name", "merchant")
-    joined = (picked.join(accounts, "account_id").join(merchants, ["merchant", "category"])
-              .withColumnRenamed("merchant", "merchant_name").join(F.broadcast(dates), F.col("txn_date") == F.col("full_date")))
+    # A fact row's merchant pair is its row of the merchant dimension, whose number is not reported.
+    joined = (picked.join(accounts, "account_id").withColumnRenamed("merchant", "merchant_name").join(F.broadcast(dates), F.col("txn_date") == F.col("full_date")))
     return joined.select("txn_id", "amount", "account_name", "account_type", "merchant_name", "category",
                          "full_date", "month_name", "quarter", "is_weekend").orderBy("txn_id")
 

@@ -234,17 +234,21 @@ def build_warehouse(wh: Warehouse, root: str) -> DataFrame:
 
     Dimensions are built before the fact that depends on them.  Each table is
     written as Parquet; the version becomes visible only when every table is
-    written, and the stored tables are then registered under their names.
-    Row counts come from the stored files.
+    written and the stored fact has every row that the raw tables make, and the
+    stored tables are then registered under their names.  Row counts come from
+    the stored files.
     """
+    from ledgerframe.plans.quality import check_stored_fact
+
     spark = wh.spark
     version = published.new_version()
     tables = wh.tables()
     for name in ["dim_date", "dim_merchant", "dim_account", "raw_accounts", "raw_transactions", "fct_transactions"]:
         tables[name].write.parquet(published.version_path(root, version, name))
-    published.commit(spark, root, version, WAREHOUSE_TABLES)
     written = {name: spark.read.schema(schemas.TABLES[name]).parquet(published.version_path(root, version, name))
                for name in WAREHOUSE_TABLES}
+    check_stored_fact(wh, written["fct_transactions"])
+    published.commit(spark, root, version, WAREHOUSE_TABLES)
     register_views(written)
     counts = None
     for name in WAREHOUSE_TABLES:

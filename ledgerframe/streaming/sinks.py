@@ -45,6 +45,12 @@ class CommittedBatches:
         log = self._log(spark)
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def next_batch_id(self, spark: SparkSession) -> int:
+        """The number after the newest committed batch, for loads that number their own batches."""
+        log = self._log(spark)
+        newest = log.agg(F.max("batch_id").alias("b")).first()["b"] if log is not None else None
+        return 0 if newest is None else newest + 1
+
     def write(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Write every output of one micro-batch, then commit them together."""
         if not outputs:
