@@ -74,7 +74,7 @@ def find_secrets(docs: DataFrame, scope: int = 200, key: str = "doc_id", text: s
 
     found = parts.where(F.col("kind").isin([_NAMES.index(name) for name in _CERTAIN]))
     near = _by_cell(parts, scope, scope)
-    weak = parts.withColumn("cell", F.floor(F.col("start") / scope))
+    weak = _by_cell(parts, scope, 0)
     close = (F.col("a.start") < F.col("b.end") + scope) & (F.col("b.start") < F.col("a.end") + scope)
     over = (F.col("a.start") < F.col("b.end")) & (F.col("b.start") < F.col("a.end"))
     same = (F.col("a.row") == F.col("b.row")) & (F.col("a.cell") == F.col("b.cell"))
@@ -83,8 +83,9 @@ def find_secrets(docs: DataFrame, scope: int = 200, key: str = "doc_id", text: s
         if part.complements:
             others = near.where(F.col("kind").isin([_NAMES.index(name) for name in part.complements])).alias("b")
             linked = weak.where(F.col("kind") == _NAMES.index(part.name)).alias("a").join(others, same & close & ~over, "left_semi")
-            covered = _by_cell(linked.drop("cell"), scope, 0).alias("a").join(long_cells, same & over, "left_semi")
-            found = found.union(linked.drop("cell").join(covered.drop("cell").distinct(), ["row", "kind", "start", "end"], "left_anti"))
+            linked = linked.drop("cell").distinct()
+            covered = _by_cell(linked, scope, 0).alias("a").join(long_cells, same & over, "left_semi")
+            found = found.union(linked.join(covered.drop("cell").distinct(), ["row", "kind", "start", "end"], "left_anti"))
 
     name = F.element_at(F.array(*map(F.lit, _NAMES)), F.col("kind") + 1)
     spans = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", name.alias("name")))).alias("spans"))

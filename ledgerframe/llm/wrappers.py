@@ -4,9 +4,11 @@ Pages of one host come from one template.  Each page becomes a tree of its
 block elements in which neighbours of equal shape are one repeated group, and
 the shapes of a host are aligned one after the other: children that match are
 merged, those that only one side has become optional, and texts become slots.
-The result is a regular expression without alternatives, the wrapper.  It
-tells which element holds the article on that host; the slots in it, without
-menus, notices, adverts, forms and comments, are the main text of every page.
+The result is a regular expression without alternatives, the wrapper.  Its text
+slots tell which element holds the article on that host; what stands in it,
+without menus, notices, adverts, forms and comments, is the main text.  Where no
+element holds the article, texts that most pages of the host repeat belong to
+the template, and the slots whose text varies are the main text.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -32,8 +35,11 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 _ASIDE = frozenset("nav header footer aside form script style head button select menu dialog iframe object".split())
-_ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|newsletter|"
-                          r"notices?|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+_ASIDE_NAME = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|newsletter|"
+               r"notices?|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)")
+_ASIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_ASIDE_NAME}(?:$|[\s_-])", re.I)
+# Within the article a name counts only as a whole: "comments" stands aside there, "menu-planning" does not.
+_WHOLE_NAMES = re.compile(rf"(?:^|\s){_ASIDE_NAME}(?:$|\s)", re.I)
 _MAIN = ("article", "main")
 _DEEPEST = 60
 
@@ -54,8 +60,8 @@ def _events(html: str):
         yield "#", html[end:], ""
 
 
-def _is_aside(tag: str, names: str) -> bool:
-    return tag in _ASIDE or bool(names and tag not in ("body", *_MAIN) and _ASIDE_NAMES.search(names))
+def _is_aside(tag: str, names: str, in_article: bool = False) -> bool:
+    return tag in _ASIDE or bool(names and tag not in ("body", *_MAIN) and (_WHOLE_NAMES if in_article else _ASIDE_NAMES).search(names))
 
 
 def page_shape(html: str) -> list:
@@ -111,30 +117,41 @@ def align(left: list, right: list) -> list:
 
 
 def main_element(wrapper: list) -> str:
-    """The tag that holds the article on pages of this wrapper; empty if the whole page does."""
-    waiting, found = [wrapper], set()
+    """The tag that holds the article on pages of this wrapper; empty if neither ``article`` nor ``main`` does.
+
+    An article that has all text slots of the ``main`` around it is the closer
+    fit; where ``main`` holds text beside articles, they are only parts or teasers.
+    """
+    found, beside = set(), False
+    waiting = [(wrapper, False)]
     while waiting:
-        name, _, inside = waiting.pop()
+        (name, _, inside), in_main = waiting.pop()
         tag, _, names = name.partition(" ")
-        if not _is_aside(tag, names):
-            found.add(tag)
-            waiting += inside
+        if _is_aside(tag, names, in_main):
+            continue
+        beside |= in_main and tag == "#"
+        found.add(tag)
+        # Articles are not searched on: slots in them are not beside them.
+        waiting += [(child, False if tag == "article" else in_main or tag == "main") for child in inside]
+        if tag == "article" and not in_main:
+            found.add("article outside")
+    if "main" in found and (beside or "article outside" in found):
+        return "main"
     return next((tag for tag in _MAIN if tag in found), "")
 
 
-def main_text(html: str | None, element: str) -> str:
-    """The text blocks inside the element, or in the whole page if it lacks that element, joined by one space."""
+def page_blocks(html: str | None, element: str) -> tuple[list[str], bool]:
+    """The text blocks inside the element, or of the whole page if it lacks that element, and whether it has it."""
     blocks, parts, fallback = [], [], []
     open_elements: list[tuple[str, bool, bool]] = []
 
     def end_block() -> None:
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
-                (blocks if not element or inside else fallback).append(text)
+                (blocks if inside else fallback).append(text)
             parts.clear()
 
-    aside, inside = False, not element
-    seen = False
+    aside, inside, seen = False, False, False
     for kind, tag, names in _events(html or ""):
         if kind == "#":
             if not aside:
@@ -149,14 +166,24 @@ def main_text(html: str | None, element: str) -> str:
                 if tag in _CLOSED_BY_NEXT and open_elements and open_elements[-1][0] == tag:
                     _, aside, inside = open_elements.pop()
                 open_elements.append((tag, aside, inside))
-                aside, inside = aside or _is_aside(tag, names), inside or tag == element
+                aside, inside = aside or _is_aside(tag, names, inside), inside or tag == element
                 seen |= inside and not aside
             elif any(opened[0] == tag for opened in open_elements):
                 while (closed := open_elements.pop())[0] != tag:
                     pass
                 _, aside, inside = closed
     end_block()
-    return " ".join(blocks if seen or not element else fallback)
+    return (blocks, True) if seen else (fallback, False)
+
+
+def main_text(html: str | None, element: str, template: frozenset[int] = frozenset()) -> str:
+    """The text of a page: what its host's element holds, or all but the texts of the template if it has no such element."""
+    blocks, found = page_blocks(html, element)
+    return " ".join(blocks if found else [block for block in blocks if _print(block) not in template])
+
+
+def _print(block: str) -> int:
+    return int.from_bytes(blake2b(block.encode(), digest_size=8).digest(), "little", signed=True)
 
 
 def _aligned(shapes: list[str]) -> str:
@@ -202,23 +229,50 @@ def host_of(url: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^/]*//([^/?#]*)", 1))
 
 
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``: fingerprints of the blocks that over half of a host's pages repeat, of three pages or more.
+
+    ``pages`` has ``host`` and ``html``.  A host can have no more such blocks than twice its mean number of blocks a page.
+    """
+    def blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, found = [], []
+        for row, html in enumerate(batch.column("html").to_pylist()):
+            prints = {None, *map(_print, page_blocks(html, "")[0])}  # None counts the page itself
+            rows += [row] * len(prints)
+            found += prints
+        return pa.RecordBatch.from_arrays([batch.column("host").take(pa.array(rows, pa.int64())), pa.array(found, pa.int64())], ["host", "block"])
+
+    counts = staged(map_batches(pages, blocks, "host string, block long").groupBy("host", "block").agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.where("block is null and n >= 3").select("host", F.col("n").alias("pages"))
+    return counts.where("block is not null").join(totals, "host").where("2 * n > pages").groupBy("host").agg(F.collect_list("block").alias("template"))
+
+
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", broadcast_hosts: int = 1_000_000) -> DataFrame:
     """Every page with ``main_text``; an input column of that name is replaced.
 
     Character references are decoded, white space inside a block becomes one
     space and blocks are joined in page order by one space.  A page without the
-    element its host uses is taken whole, without what stands aside; null pages
-    have empty texts.  The table of hosts is broadcast up to a number of rows
-    and joined by a shuffle beyond it.
+    element its host uses is taken whole, without what stands aside; so are the
+    pages of hosts without such an element, and there the texts that most pages
+    repeat are left out too.  Null pages have empty texts, and repeated rows have
+    equal ones.  The table of hosts is broadcast up to a number of rows and
+    joined by a shuffle beyond it.
     """
     columns = [c for c in pages.columns if c != "main_text"]
     hosts = staged(infer_wrappers(pages, url, html).select("host", "element"))
     small = hosts.limit(broadcast_hosts + 1).count() <= broadcast_hosts
-    joined = pages.select(F.struct(*columns).alias("row"), host_of(url).alias("host")).join(
-        F.broadcast(hosts) if small else hosts, "host").select("row", "element")
+    sized = F.broadcast if small else (lambda table: table)
+    plain = hosts.where("element = ''")
+    if not plain.isEmpty():
+        unmarked = pages.select(host_of(url).alias("host"), F.col(html).alias("html")).join(sized(plain.select("host")), "host", "left_semi")
+        hosts = staged(hosts.join(template_texts(unmarked), "host", "left"))
+    else:
+        hosts = hosts.withColumn("template", F.lit(None).cast("array<bigint>"))
+    joined = pages.select(F.struct(*columns).alias("row"), host_of(url).alias("host")).join(sized(hosts), "host").select("row", "element", "template")
 
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = map(main_text, batch.column("row").field(html).to_pylist(), batch.column("element").to_pylist())
+        rows = zip(batch.column("row").field(html).to_pylist(), batch.column("element").to_pylist(), batch.column("template").to_pylist())
+        texts = [main_text(page, element, frozenset(template or ())) for page, element, template in rows]
         return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "main_text"])
 
     found = map_batches(joined, extract, StructType([joined.schema["row"], StructField("main_text", StringType())]))
