@@ -17,11 +17,13 @@ in the upper 31 bits and the row's position inside the partition in the lower
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerframe.operators.joins import broadcast_if_small
 from ledgerframe.session import stored
 
 _POS = "__lf_pos"
@@ -31,6 +33,8 @@ _LOCAL = "__lf_local"
 _MASK = (1 << 33) - 1
 # Largest table, in rows, numbered by a single-partition window.
 DEFAULT_TABLE_ROWS = 1_000_000
+# Largest group, in rows, that a window handles in one task.
+DEFAULT_GROUP_ROWS = 1_000_000
 
 
 def _ordered_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -74,15 +78,42 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "r
     return out.drop(_PART, _IDX, "__lf_offset", "__lf_total")
 
 
-def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                              name: str = "row_number") -> DataFrame:
-    """Add ``name`` = 1, 2, 3 ... within each group of ``keys``, in ``order``.
+def _by_group_size(df: DataFrame, keys: Sequence[str], max_group_rows: int, small: Callable[[DataFrame], DataFrame],
+                   large: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of groups up to ``max_group_rows`` through ``small``, those of larger groups through ``large``.
 
-    The equivalent of ``row_number().over(Window.partitionBy(keys).orderBy(order))``
-    for groups of any size.  Rows are range-sorted by keys then order, each
-    (range, group) piece is numbered locally, and a group that continues from
-    earlier ranges adds the rows it had there: a running sum over one row per
-    range.
+    Rows are counted per group first, which combines map-side and reads the keys only.
+    """
+    if not max_group_rows:
+        return large(df)
+    names = [f"__lf_key{at}" for at in range(len(keys))]
+    counts = df.groupBy(*[F.col(key).alias(name) for key, name in zip(keys, names)]).agg(F.count(F.lit(1)).alias("__lf_n"))
+    hot = counts.where(F.col("__lf_n") > max_group_rows).select(*names)
+    if hot.isEmpty():
+        return small(df)
+    hot = broadcast_if_small(stored(hot))
+    same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names)])
+    return small(df.join(hot, same, "left_anti")).unionByName(large(df.join(hot, same, "left_semi")))
+
+
+def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "row_number",
+                              max_group_rows: int = DEFAULT_GROUP_ROWS) -> DataFrame:
+    """Add ``name`` = 1, 2, 3 ... within each group of ``keys``, in ``order``, for groups of any size.
+
+    A window numbers groups of at most ``max_group_rows`` rows; only larger
+    ones are sorted into ranges and spread over many tasks.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return _by_group_size(df, keys, max_group_rows, lambda rows: rows.withColumn(name, F.row_number().over(window).cast("long")),
+                          lambda rows: _number_in_ranges(rows, keys, order, name))
+
+
+def _number_in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Row numbers within groups that may span many sorted ranges.
+
+    Rows are range-sorted by keys then order, each (range, group) piece is
+    numbered locally, and a group that continues from earlier ranges adds the
+    rows it had there: a running sum over one row per range.
     """
     ranged = _ordered_positions(df, [*keys, *order])
     local = ranged.withColumn(
@@ -108,13 +139,23 @@ def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequenc
     return out.drop(_PART, _IDX, _LOCAL, "__lf_first", "__lf_carry")
 
 
-def with_previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str,
-                            name: str) -> DataFrame:
+def with_previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str,
+                            max_group_rows: int = DEFAULT_GROUP_ROWS) -> DataFrame:
     """Add ``name`` = ``value`` of the previous row in the same group of ``keys``, in ``order`` (NULL for the first).
 
-    The equivalent of ``lag(value).over(Window.partitionBy(keys).orderBy(order))``
-    for groups of any size.  Inside each sorted range the previous row is a local ``lag``; the first row of a
-    range takes the last row of the preceding non-empty range when both
+    A window serves groups of at most ``max_group_rows`` rows; only larger ones
+    are sorted into ranges and spread over many tasks.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return _by_group_size(df, keys, max_group_rows, lambda rows: rows.withColumn(name, F.lag(value).over(window)),
+                          lambda rows: _previous_in_ranges(rows, keys, order, value, name))
+
+
+def _previous_in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """The previous row's ``value`` within groups that may span many sorted ranges.
+
+    Inside each sorted range the previous row is a local ``lag``; the first row
+    of a range takes the last row of the preceding non-empty range when both
     belong to the same group.  No join of the data with itself is needed.
     """
     ranged = _ordered_positions(df, [*keys, *order])

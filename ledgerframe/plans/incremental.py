@@ -2,8 +2,9 @@
 
 State lives under one root folder:
 
-* ``segments/<version>``: Parquet pieces of the fact, one per run, keyed by the
-  exact (merchant, category) text instead of the merchant id;
+* ``segments/<version>``: Parquet pieces of what the fact is made from, one per
+  run: rows with a merchant pair, an account id and a date in the span, keyed by
+  the exact (merchant, category) text instead of the merchant id;
 * ``dims/<version>``: the merchant dimension as of that run;
 * ``_runs``: the commit log, one row per finished run with the load
   watermark (latest ``loaded_at`` taken in), the segments that make up the
@@ -13,7 +14,9 @@ A run reads the newest commit, takes the raw rows loaded after its watermark,
 renumbers the merchant pairs seen so far, writes the new dimension and a
 segment for the new rows, and commits.  The stored fact is the segments joined
 to the dimension in force, so when a new pair sorts before existing ones the
-renumbered ids reach every stored row by rewriting the dimension alone.  A run
+renumbered ids reach every stored row by rewriting the dimension alone.  It is
+joined to the current accounts too, so an account that is listed after its first
+transactions brings them in.  A run
 that stops before its commit leaves only folders no commit names, so the next
 run starts again from the last watermark: nothing is lost and nothing counted
 twice.
@@ -32,9 +35,10 @@ from ledgerframe.functions import calendar as cal
 from ledgerframe.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from ledgerframe.operators.numbering import with_row_number
 from ledgerframe.plans.warehouse import Warehouse
+from ledgerframe.session import stored
 from ledgerframe.sources import published
 
-# A stored fact segment: the fact's columns with the merchant pair in place of its id.
+# A stored segment: the fact's columns with the merchant pair in place of its id.
 _SEGMENT = T.StructType([
     T.StructField("txn_id", T.LongType()),
     T.StructField("account_id", T.LongType()),
@@ -49,7 +53,7 @@ _RUNS = T.StructType([
     T.StructField("watermark", T.TimestampType()),
     T.StructField("segments", T.ArrayType(T.StringType())),
     T.StructField("dim", T.StringType()),
-    T.StructField("fact_rows_added", T.LongType()),
+    T.StructField("rows_added", T.LongType()),
     T.StructField("latest", T.StringType()),
     T.StructField("latest_raw_rows", T.LongType()),
 ])
@@ -79,14 +83,16 @@ class FactRefresh:
         return runs.orderBy(F.col("version").desc()).limit(1).first()
 
     def stored_fact(self) -> DataFrame:
-        """The fact as of the newest committed run, with the merchant ids of that run's dimension."""
+        """The fact as of the newest committed run: that run's merchant ids, and the accounts as they are now."""
         run = self.last_run()
         if run is None or not run["segments"]:
             return self.spark.createDataFrame([], schemas.FCT_TRANSACTIONS)
         segments = self.spark.read.schema(_SEGMENT).parquet(*run["segments"])
         dim = self.spark.read.schema(schemas.DIM_MERCHANT).parquet(run["dim"]) \
             .select(F.col("merchant_name").alias("merchant"), "category", "merchant_id")
-        joined = segments.join(broadcast_if_small(dim, self.broadcast_bytes), ["merchant", "category"])
+        accounts = self.raw_accounts.where(F.col("account_id").isNotNull()).select("account_id")
+        joined = segments.join(broadcast_if_small(dim, self.broadcast_bytes), ["merchant", "category"]) \
+            .join(broadcast_if_small(accounts, self.broadcast_bytes), "account_id")
         return joined.select(*schemas.columns("fct_transactions"))
 
     # one run -------------------------------------------------------------
@@ -103,6 +109,7 @@ class FactRefresh:
             new = new.where(F.col("loaded_at") >= F.lit(last["watermark"]))
         if through is not None:
             new = new.where(F.col("loaded_at") <= F.lit(through))
+        new = stored(new)
         top = new.agg(F.max("loaded_at").alias("wm")).first()
         if top["wm"] is None:
             return False
@@ -128,7 +135,7 @@ class FactRefresh:
         is_latest = F.col("loaded_at") == F.lit(watermark)
         for name, part in (("", new.where(~is_latest)), ("-latest", new.where(is_latest))):
             wh = Warehouse(part, self.raw_accounts, self.start, self.end, self.broadcast_bytes)
-            fresh = wh.fact_rows().select("txn_id", "account_id", "merchant", "category",
+            fresh = wh.reachable_transactions().select("txn_id", "account_id", "merchant", "category",
                                           cal.date_key(F.col("txn_date")).alias("date_id"), "amount")
             segments.append(f"{self.root}/segments/{version}{name}")
             fresh.write.parquet(segments[-1])

@@ -146,8 +146,7 @@ def transaction_deltas(wh: Warehouse) -> DataFrame:
     """Each fact row's rounded amount and its difference from the account's previous row by date, then txn_id.
 
     Rows tied on date and txn_id (copies) are further ordered by amount, NULL
-    last, so repeated runs agree.  The previous amount comes from the
-    distributed per-group lag, so a hot account is spread over many tasks and
+    last, so repeated runs agree.  A hot account is spread over many tasks, and
     the fact is never joined with itself.
     """
     f = wh.fact_rows().select("account_id", "txn_id", "txn_date", "amount")

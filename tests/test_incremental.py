@@ -46,3 +46,16 @@ def test_new_pair_that_sorts_first_renumbers_and_stop_is_harmless(spark, scratch
     assert after == {1: 2, 2: 3, 3: 1}
     assert not refresh.run(everything)  # nothing new: no run, nothing doubled
     assert refresh.stored_fact().count() == 3
+
+
+def test_an_account_listed_late_brings_its_transactions_in(spark, scratch):
+    rows = spark.createDataFrame([(i, i, "rent", "Maple", Decimal("10.00"), dt.date(2024, 1, 1), dt.datetime(2024, 1, i), "f") for i in (1, 2)],
+                                 schemas.RAW_TRANSACTIONS)
+    first = spark.createDataFrame([(1, "a", "checking")], schemas.RAW_ACCOUNTS)
+    early = FactRefresh(spark, scratch, first)
+    early.run(rows)
+    assert [r.txn_id for r in early.stored_fact().collect()] == [1]
+    listed = first.unionByName(spark.createDataFrame([(2, "b", "checking"), (2, "b", "credit")], schemas.RAW_ACCOUNTS))
+    late = FactRefresh(spark, scratch, listed)
+    assert Counter(late.stored_fact().collect()) == Counter(Warehouse(rows, listed).fact().collect())
+    assert late.stored_fact().count() == 3

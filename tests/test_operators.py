@@ -37,8 +37,9 @@ def test_global_row_number_is_a_permutation_in_order(skewed, bound):
     assert key == sorted(key)
 
 
-def test_group_row_number_matches_window(spark, skewed):
-    out = with_row_number_in_groups(skewed, ["g"], [F.col("v").desc_nulls_last(), F.col("id")], "rn").toPandas()
+@pytest.mark.parametrize("bound", [0, 100, 10**9])
+def test_group_row_number_matches_window(spark, skewed, bound):
+    out = with_row_number_in_groups(skewed, ["g"], [F.col("v").desc_nulls_last(), F.col("id")], "rn", max_group_rows=bound).toPandas()
     con = duckdb.connect()
     con.register("t", skewed.toPandas())
     want = con.execute("SELECT id, row_number() OVER (PARTITION BY g ORDER BY v DESC NULLS LAST, id) AS rn FROM t") \
@@ -49,7 +50,7 @@ def test_group_row_number_matches_window(spark, skewed):
 
 def test_group_row_number_when_one_group_spans_every_range(spark):
     df = spark.range(0, 5000, numPartitions=5).select(F.lit(1).alias("g"), (F.col("id") % 17).alias("v"), "id")
-    out = with_row_number_in_groups(df, ["g"], [F.col("v"), F.col("id")], "rn").toPandas()
+    out = with_row_number_in_groups(df, ["g"], [F.col("v"), F.col("id")], "rn", max_group_rows=1000).toPandas()
     assert sorted(out.rn) == list(range(1, 5001))
 
 
@@ -98,8 +99,9 @@ def test_first_per_key_prefers_earliest_then_nulls_first(spark):
     assert got == {1: (1, None), 2: (5, "a")}
 
 
-def test_previous_in_groups_matches_lag(spark, skewed):
-    out = with_previous_in_groups(skewed, ["g"], [F.col("v").asc_nulls_last(), F.col("id")], "v", "prev").toPandas()
+@pytest.mark.parametrize("bound", [0, 100, 10**9])
+def test_previous_in_groups_matches_lag(spark, skewed, bound):
+    out = with_previous_in_groups(skewed, ["g"], [F.col("v").asc_nulls_last(), F.col("id")], "v", "prev", max_group_rows=bound).toPandas()
     con = duckdb.connect()
     con.register("t", skewed.toPandas())
     want = con.execute("SELECT id, lag(v) OVER (PARTITION BY g ORDER BY v ASC NULLS LAST, id) AS prev FROM t").fetchdf()
@@ -110,5 +112,11 @@ def test_previous_in_groups_matches_lag(spark, skewed):
 
 def test_previous_in_groups_across_every_range(spark):
     df = spark.range(0, 4000, numPartitions=6).select(F.lit(1).alias("g"), F.col("id"))
-    out = {r.id: r.prev for r in with_previous_in_groups(df, ["g"], [F.col("id")], "id", "prev").collect()}
+    out = {r.id: r.prev for r in with_previous_in_groups(df, ["g"], [F.col("id")], "id", "prev", max_group_rows=1000).collect()}
     assert out[0] is None and all(out[i] == i - 1 for i in range(1, 4000))
+
+
+def test_a_large_group_without_a_key_is_numbered_too(spark):
+    df = spark.createDataFrame([(None, i) for i in range(50)] + [(1, i) for i in range(3)], "g int, id int")
+    out = with_row_number_in_groups(df, ["g"], ["id"], "rn", max_group_rows=10).collect()
+    assert len(out) == 53 and all(r.rn == r.id + 1 for r in out)
