@@ -9,14 +9,16 @@ output under the session's shared checkpoint folder (see
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from hashlib import sha256
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe import schemas
-from ledgerframe.plans import (approx, audits, clean, cube, export, history, incremental, patterns, quality, refresh, reports, segments, synth,
-                               views)
+from ledgerframe.plans import (approx, audits, categorize, clean, cube, export, history, incremental, patterns, quality, refresh, reports,
+                               segments, sharing, synth, views, withdrawals)
 from ledgerframe.plans.warehouse import Warehouse
 from ledgerframe.plans.warehouse import build_warehouse as _build_warehouse
 from ledgerframe.session import checkpoint_root, run_folder
@@ -27,6 +29,8 @@ from ledgerframe.sources.tables import scan_table as _scan_table
 
 # Reports written at the same time by the refresh job.
 REFRESH_THREADS = 4
+# Session setting with the key for account codes; Spark hides settings named "secret" in its logs.
+SHARING_SECRET = "ledgerframe.sharing.secret"
 
 
 def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -113,6 +117,25 @@ def build_clean_transactions(spark, tables_dir):
     return clean.build_clean_transactions(_wh(spark, tables_dir), catalogue, _own(spark, "clean", tables_dir))
 
 
+def withdraw_deliveries(spark, tables_dir):
+    """Store the warehouse of the given tables, then take the export files of November 2024 back out of it."""
+    root = run_folder(spark, "withdrawals")
+    _build_warehouse(_wh(spark, tables_dir), root)
+    return withdrawals.withdraw_deliveries(spark, root, "bank_export/2024/11")
+
+
+def publish_shareable_transactions(spark, tables_dir):
+    """Account codes come from the key in the session's settings; without one, every copy gets codes of its own."""
+    key = spark.conf.get(SHARING_SECRET, None) or token_hex(32)
+    return sharing.publish_shareable_transactions(read_tables_dir(spark, tables_dir, "raw_transactions"), key.encode(),
+                                                  _own(spark, "shared", tables_dir), min_accounts=5)
+
+
+def categorize_transactions(spark, tables_dir):
+    return categorize.categorize_transactions(read_tables_dir(spark, tables_dir, "raw_transactions"),
+                                              read_tables_dir(spark, tables_dir, "merchant_catalogue"))
+
+
 def segment_accounts(spark, tables_dir):
     return segments.segment_accounts(read_tables_dir(spark, tables_dir, "raw_transactions"),
                                      read_tables_dir(spark, tables_dir, "merchant_catalogue"), segments=5)
@@ -131,14 +154,17 @@ def incremental_fact_refresh(spark, tables_dir):
 def refresh_reports(spark, tables_dir):
     """Recompute every spending report and store each as its own table in one committed version."""
     wh = _wh(spark, tables_dir)
+    catalogue = read_tables_dir(spark, tables_dir, "merchant_catalogue")
+    by_catalogue = {name: partial(report, catalogue=catalogue) for name, report in CATALOGUE_REPORTS.items()}
+    every = REPORTS | by_catalogue
     root = _shared(spark, "reports")
     version = published.new_version()
-    names = sorted(REPORTS)
+    names = sorted(every)
     wh.accounts_are_small()
     wh.dim_merchant()
 
     def store(name: str) -> None:
-        REPORTS[name](wh).write.parquet(published.version_path(root, version, name))
+        every[name](wh).write.parquet(published.version_path(root, version, name))
 
     # Reports are small independent jobs; submitting several at once keeps the executors busy.
     with ThreadPoolExecutor(max_workers=REFRESH_THREADS) as pool:
@@ -266,6 +292,15 @@ REPORTS = {
     "approx_median_amount_by_category": approx.approx_median_amount_by_category,
     "approx_monthly_active_accounts": approx.approx_monthly_active_accounts,
     "late_load_percentiles": approx.late_load_percentiles,
+    "account_cohort_retention": history.account_cohort_retention,
+    "spend_restatement": history.spend_restatement,
+    "explain_monthly_change": history.explain_monthly_change,
+}
+
+# Reports that look merchants up in the catalogue.
+CATALOGUE_REPORTS = {
+    "conformed_merchant_monthly_spend": reports.conformed_merchant_monthly_spend,
+    "merchant_decline": reports.merchant_decline,
 }
 
 
@@ -470,3 +505,15 @@ def account_cohort_retention(spark, tables_dir):
 
 def spend_restatement(spark, tables_dir):
     return history.spend_restatement(_wh(spark, tables_dir))
+
+
+def explain_monthly_change(spark, tables_dir):
+    return history.explain_monthly_change(_wh(spark, tables_dir))
+
+
+def double_charges(spark, tables_dir):
+    return patterns.double_charges(read_tables_dir(spark, tables_dir, "raw_transactions"), max_days=3)
+
+
+def unusual_transactions(spark, tables_dir):
+    return patterns.unusual_transactions(read_tables_dir(spark, tables_dir, "raw_transactions"), factor=10, min_purchases=10)

@@ -9,7 +9,8 @@ from ledgerframe import jobs
 
 NAMES = [n for n in oracle.oracle_names() if hasattr(jobs, n)]
 # Jobs that write whole table sets; compared once on the smallest tables.
-WRITERS = {"refresh_warehouse_from_files", "export_warehouse_csv", "build_warehouse", "incremental_fact_refresh", "refresh_reports"}
+WRITERS = {"refresh_warehouse_from_files", "export_warehouse_csv", "build_warehouse", "incremental_fact_refresh", "refresh_reports",
+           "withdraw_deliveries"}
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
