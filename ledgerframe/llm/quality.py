@@ -1,8 +1,9 @@
 """Text quality by the labels of similar texts.
 
-A text is described by the shapes it is written in: counts of three-character
-patterns of letters, capitals, digits, spaces and kinds of punctuation, and of
-words that come back after a few words.  A truncated decomposition of labelled
+A text is described by its words, counted in buckets, and by the shapes it is
+written in: counts of three-character patterns of letters, capitals, digits,
+spaces and kinds of punctuation, and of words that come back after a few words.
+A truncated decomposition of labelled
 texts turns these counts into short latent vectors.  The labelled vectors are
 broadcast, every document is compared with all of them by blocked products,
 and its nearest neighbours vote with their similarity as weight.
@@ -28,11 +29,12 @@ for _kind, _characters in enumerate(_KINDS):
     _KIND_OF_BYTE[list(_characters.encode())] = _kind
 _SHAPES = (_OTHER + 1) ** 3
 _RETURNS = 8
-TERMS = _SHAPES + _RETURNS
+_WORD_BUCKETS = 1024
+TERMS = _SHAPES + _RETURNS + _WORD_BUCKETS
 
 
 def term_counts(text: str | None) -> np.ndarray:
-    """How often each shape stands in a text, and how many words equal the one 1 to 8 words before."""
+    """How often each shape and word stands in a text, and how many words equal the one 1 to 8 words before."""
     data = (text or "").encode()
     counts = np.zeros(TERMS, np.float32)
     kinds = _KIND_OF_BYTE[np.frombuffer(data, np.uint8)]
@@ -40,6 +42,7 @@ def term_counts(text: str | None) -> np.ndarray:
         shapes = (kinds[:-2] * (_OTHER + 1) + kinds[1:-1]) * (_OTHER + 1) + kinds[2:]
         counts[:_SHAPES] = np.bincount(shapes, minlength=_SHAPES)
     words = WordText(data).windows(1)
+    counts[_SHAPES + _RETURNS:] = np.bincount((words % np.uint64(_WORD_BUCKETS)).astype(np.int64), minlength=_WORD_BUCKETS)
     for back in range(1, min(_RETURNS, len(words) - 1) + 1):
         counts[_SHAPES + back - 1] = (words[back:] == words[:-back]).sum() * 3
     return counts

@@ -61,7 +61,7 @@ def _seeds(threshold: int, anchor_words: int):
 
 def _windows(threshold: int, name: str):
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, places, prints, counts = [], [], [], []
+        rows, places, prints, anchors, counts = [], [], [], [], []
         texts = batch.column("row").field(name).to_pylist()
         for row, (text, spans) in enumerate(zip(texts, batch.column("spans").to_pylist())):
             windows = WordText((text or "").encode()).windows(threshold).view(np.int64)
@@ -70,12 +70,13 @@ def _windows(threshold: int, name: str):
                 rows.append(np.full(last - first, row))
                 places.append(np.arange(first, last, dtype=np.int32))
                 prints.append(windows[first:last])
+                anchors.append(np.full(last - first, span["anchor"]))
                 counts.append(np.full(last - first, span["n"]))
         at = pa.array(np.concatenate(rows))
         return pa.RecordBatch.from_arrays(
             [batch.column("id_1").take(at), batch.column("id_2").take(at), pa.array(np.concatenate(places)),
-             pa.array(np.concatenate(prints)), pa.array(np.concatenate(counts))],
-            ["id_1", "id_2", "first", "window", "n"])
+             pa.array(np.concatenate(prints)), pa.array(np.concatenate(anchors)), pa.array(np.concatenate(counts))],
+            ["id_1", "id_2", "first", "window", "anchor", "n"])
 
     return find
 
@@ -127,12 +128,14 @@ def remove_repeats(docs: DataFrame, threshold: int = 35, anchor_words: int = _AN
     kinds = found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one"))
     differing = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     open_ends = kinds.join(differing, "anchor").groupBy("one.id_1", "one.id_2").agg(
-        F.collect_list(F.struct("one.first", "one.last", F.least("n", F.lit(2)).alias("n"))).alias("spans"))
+        F.collect_list(F.struct("one.first", "one.last", "anchor", F.least("n", F.lit(2)).alias("n"))).alias("spans"))
     # Takes the whole rows, so that the texts are dealt out once for this join and the last one.
     extended = map_batches(rows.join(open_ends.hint("shuffle_hash"), ids), _windows(threshold, text),
-                           "id_1 long, id_2 long, first int, window long, n long")
-    repeated = extended.groupBy("window").agg(F.sum("n").alias("total")).where("total > 1").select("window")
-    partly = extended.where("n = 1").join(repeated, "window").select(*ids, "first", F.col("first").alias("last"))
+                           "id_1 long, id_2 long, first int, window long, anchor long, n long")
+    # Equal windows have equal anchors; both fingerprints together tell very many windows apart.
+    window = ["window", "anchor"]
+    repeated = extended.groupBy(*window).agg(F.sum("n").alias("total")).where("total > 1").select(*window)
+    partly = extended.where("n = 1").join(repeated, window).select(*ids, "first", F.col("first").alias("last"))
     wholly = found.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(*ids, "first", "last")
 
     spans = wholly.union(partly).groupBy(*ids).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
