@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import calendar as cal
@@ -18,25 +18,36 @@ def dashboard_cube(wh: Warehouse) -> DataFrame:
     A level is a month, quarter, year or all time, one category or all, and one
     account type or all; ``category`` and ``account_type`` are NULL for all, which
     the flags tell from a NULL type.  Transactions are summed per account, month,
-    category and type before they meet the levels.  These sums are dealt out by
-    account once, so an account's rows at a level are merged where they are and
-    counting accounts is counting rows.
+    category and type first.  Of an account's sums at a level, the earliest one is
+    marked, so counting marks is counting accounts; marks and sums are then added
+    up per month, category and type, and only these few rows are repeated for
+    the levels.
     """
     month = F.col("month")
     base = wh.fact_partials(["account_id", cal.month_start(F.col("txn_date")).alias("month"), "category"], "account_type")
-    sums = base.groupBy("account_id", "month", "category", "account_type").agg(F.sum("__sum").alias("__sum"), F.sum("__rows").alias("__rows"))
-    periods = [("month", month), ("quarter", F.trunc(month, "quarter")), ("year", F.trunc(month, "year")), ("all", F.lit(None).cast("date"))]
-
-    def one_or_all(name: str, flag: str):
-        return F.inline(F.array(F.struct(F.lit(False).alias(flag), F.col(name).alias(f"level_{name}")),
-                                F.struct(F.lit(True).alias(flag), F.lit(None).cast("string").alias(f"level_{name}"))))
-
-    levels = sums.repartition("account_id") \
-        .select("*", F.inline(F.array(*(F.struct(F.lit(name).alias("period_level"), start.alias("period_start")) for name, start in periods)))) \
-        .select("*", one_or_all("category", "all_categories")).select("*", one_or_all("account_type", "all_account_types"))
+    periods = {"month": month, "quarter": F.trunc(month, "quarter"), "year": F.trunc(month, "year"), "all": F.lit(None).cast("date")}
+    groups = {"category_type": ["category", "account_type"], "category": ["category"], "type": ["account_type"], "none": []}
+
+    # One shuffle by account serves all four windows.
+    marked = base.repartition("account_id")
+    for group, columns in groups.items():
+        marked = marked.withColumn(f"before_{group}", F.lag("month").over(Window.partitionBy("account_id", *columns).orderBy("month")))
+    marks, levels = [], []
+    for period, start in periods.items():
+        for group, columns in groups.items():
+            before = F.col(f"before_{group}")
+            earlier = F.lit(True) if period == "all" else F.trunc(before, period) == F.trunc(month, period)
+            marks.append(F.count_if(before.isNull() | ~earlier).alias(f"{period}_{group}"))
+            levels.append(F.struct(
+                F.lit(period).alias("period_level"), start.alias("period_start"),
+                *(column for name, flag in (("category", "all_categories"), ("account_type", "all_account_types")) for column in (
+                    F.lit(name not in columns).alias(flag),
+                    (F.col(name) if name in columns else F.lit(None).cast("string")).alias(f"level_{name}"))),
+                F.col(f"{period}_{group}").alias("accounts")))
+    sums = marked.groupBy("month", "category", "account_type").agg(F.sum("__sum").alias("__sum"), F.sum("__rows").alias("__rows"), *marks)
     keys = ["period_level", "period_start", "all_categories", "level_category", "all_account_types", "level_account_type"]
-    per_account = levels.groupBy("account_id", *keys).agg(F.sum("__sum").alias("__sum"), F.sum("__rows").alias("__rows"))
-    cube = per_account.groupBy(*keys).agg(rows().alias("txn_count"), F.count(F.lit(1)).alias("active_accounts"), total().alias("total_spend"))
+    cube = sums.select("__sum", "__rows", F.inline(F.array(*levels))).groupBy(*keys).agg(
+        rows().alias("txn_count"), F.sum("accounts").alias("active_accounts"), total().alias("total_spend"))
     return cube.withColumnsRenamed({"level_category": "category", "level_account_type": "account_type"})
 
 

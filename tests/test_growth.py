@@ -50,3 +50,15 @@ def test_streamed_dedupe_holds_nothing_between_batches(spark, wh, scratch):
     assert not os.path.exists(f"{scratch}/out/_checkpoint/state")
     assert Counter(stream.deduped_transactions(spark, f"{scratch}/out").collect()) == \
         Counter(audits.dedupe_transactions(wh.raw_transactions).collect())
+
+
+def test_cube_repeats_only_summed_rows(wh):
+    found = cube.dashboard_cube(wh)
+    plan = _plan(found)
+    assert plan.index("Generate") < plan.index("Window") and plan.count("Generate") == 1
+    facts = wh.fact_rows("account_type").withColumn("year", F.trunc("txn_date", "year"))
+    want = {(r.year, r.account_type): (r.n, r.a, r.s) for r in facts.groupBy("year", "account_type").agg(
+        F.count("*").alias("n"), F.count_distinct("account_id").alias("a"), F.sum("amount").alias("s")).collect()}
+    got = {(r.period_start, r.account_type): (r.txn_count, r.active_accounts, r.total_spend) for r in found.where(
+        "period_level = 'year' and all_categories and not all_account_types").collect()}
+    assert got == want
