@@ -62,3 +62,12 @@ def test_cube_repeats_only_summed_rows(wh):
     got = {(r.period_start, r.account_type): (r.txn_count, r.active_accounts, r.total_spend) for r in found.where(
         "period_level = 'year' and all_categories and not all_account_types").collect()}
     assert got == want
+
+
+def test_reports_from_shared_sums_equal_those_from_rows(spark, wh):
+    shared = Warehouse(wh.raw_transactions, wh.raw_accounts)
+    shared.share_sums()
+    for name in ["monthly_spend", "spend_by_account_type_quarter", "merchant_share_of_category", "account_monthly_statement", "spending_tiers",
+                 "spend_restatement", "explain_monthly_change", "peak_day_per_account_type", "category_summary", "active_accounts"]:
+        assert Counter(jobs.REPORTS[name](shared).collect()) == Counter(jobs.REPORTS[name](wh).collect()), name
+    assert "fact-sums" in _plan(reports.monthly_spend(shared)) and "fact-sums" in _plan(reports.active_accounts(shared))
