@@ -32,6 +32,7 @@ from ledgerframe.functions import calendar as cal
 from ledgerframe.functions.money import exact_mean, exact_ratio, round_whole, safe_pct
 from ledgerframe.operators.numbering import (ntile_bucket, with_dense_rank, with_previous_in_groups,
                                              with_row_number, with_row_number_in_groups)
+from ledgerframe.operators.spread import tasks_for
 from ledgerframe.plans.warehouse import Warehouse, amounts, largest, rows, total
 from ledgerframe.session import stored
 
@@ -401,11 +402,22 @@ def spending_tier_counts(wh: Warehouse, high: int = 10000, medium: int = 3000) -
 
 
 def account_activity_span(wh: Warehouse) -> DataFrame:
-    """Each account's first and last purchase dates, distinct active days and row count."""
-    p = wh.fact_partials(["account_id", "txn_date"])
-    return p.groupBy("account_id").agg(
+    """Each account's first and last purchase dates, distinct active days and row count.
+
+    Most accounts buy once a day at most, so rows are dealt out by account and
+    day before days are counted.  Accounts join last, one row each; a
+    transaction counts once for every listing of its account.
+    """
+    days = wh.reachable_transactions().select("account_id", "txn_date") \
+        .repartition(tasks_for(wh.spark, wh.raw_transactions.count()), "account_id", "txn_date") \
+        .groupBy("account_id", "txn_date").agg(F.count(F.lit(1)).alias("__rows"))
+    spans = days.groupBy("account_id").agg(
         F.min("txn_date").alias("first_txn_date"), F.max("txn_date").alias("last_txn_date"),
-        F.count_distinct("txn_date").alias("active_days"), rows().alias("txn_count")).orderBy("account_id")
+        F.count(F.lit(1)).alias("active_days"), F.sum("__rows").alias("__rows"))
+    listed = wh.account_keys().groupBy("account_id").agg(F.count(F.lit(1)).alias("__listed"))
+    return spans.join(listed, "account_id").select(
+        "account_id", "first_txn_date", "last_txn_date", "active_days",
+        (F.col("__rows") * F.col("__listed")).alias("txn_count")).orderBy("account_id")
 
 
 def top_transactions(wh: Warehouse, n: int = 10) -> DataFrame:

@@ -71,3 +71,10 @@ def test_reports_from_shared_sums_equal_those_from_rows(spark, wh):
                  "spend_restatement", "explain_monthly_change", "peak_day_per_account_type", "category_summary", "active_accounts"]:
         assert Counter(jobs.REPORTS[name](shared).collect()) == Counter(jobs.REPORTS[name](wh).collect()), name
     assert "fact-sums" in _plan(reports.monthly_spend(shared)) and "fact-sums" in _plan(reports.active_accounts(shared))
+
+
+def test_activity_is_counted_by_account_and_day(wh, small_tasks):
+    found = reports.account_activity_span(wh)
+    assert "REPARTITION_BY_NUM" in _plan(found)
+    want = wh.fact_rows().groupBy("account_id").agg(F.min("txn_date"), F.max("txn_date"), F.count_distinct("txn_date"), F.count("*"))
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
