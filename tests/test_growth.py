@@ -78,3 +78,9 @@ def test_activity_is_counted_by_account_and_day(wh, small_tasks):
     assert "REPARTITION_BY_NUM" in _plan(found)
     want = wh.fact_rows().groupBy("account_id").agg(F.min("txn_date"), F.max("txn_date"), F.count_distinct("txn_date"), F.count("*"))
     assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_more_rows_make_more_tasks_for_first_deliveries(wh, small_tasks):
+    found = first_per_key(wh.raw_transactions, ["txn_id"], ["loaded_at"])
+    assert "hashpartitioning(txn_id" in _plan(found) and ", 12), REPARTITION_BY_NUM" in _plan(found)
+    assert found.count() == 550
