@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.text import normalized
 from ledgerframe.operators.dedupe import first_per_key
 from ledgerframe.operators.joins import broadcast_if_small
+from ledgerframe.operators.spread import spread
 
 
 
@@ -99,8 +100,11 @@ def dormant_accounts(raw_transactions: DataFrame, raw_accounts: DataFrame) -> Da
 
 
 def source_file_audit(raw_transactions: DataFrame) -> DataFrame:
-    """Per delivered file: rows, distinct txn_ids, load-time range, purchase-date range and amount total."""
-    return raw_transactions.groupBy("source_file").agg(
+    """Per delivered file: rows, distinct txn_ids, load-time range, purchase-date range and amount total.
+
+    A file hardly repeats an id, so rows are dealt out by file and id before they are counted.
+    """
+    return spread(raw_transactions, "source_file", "txn_id").groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("txn_id").alias("distinct_txns"),
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
         F.min("txn_date").alias("min_txn_date"), F.max("txn_date").alias("max_txn_date"),

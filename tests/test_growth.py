@@ -84,3 +84,11 @@ def test_more_rows_make_more_tasks_for_first_deliveries(wh, small_tasks):
     found = first_per_key(wh.raw_transactions, ["txn_id"], ["loaded_at"])
     assert "hashpartitioning(txn_id" in _plan(found) and ", 12), REPARTITION_BY_NUM" in _plan(found)
     assert found.count() == 550
+
+
+def test_files_are_audited_by_file_and_id(wh, small_tasks):
+    found = audits.source_file_audit(wh.raw_transactions)
+    assert ", 12), REPARTITION_BY_NUM" in _plan(found)
+    assert {r.source_file: (r.rows, r.distinct_txns) for r in found.collect()} == {
+        r.source_file: (r.n, r.d) for r in wh.raw_transactions.groupBy("source_file").agg(
+            F.count("*").alias("n"), F.count_distinct("txn_id").alias("d")).collect()}
