@@ -16,6 +16,10 @@ from ledgerframe import schemas
 from ledgerframe.operators.joins import broadcast_if_small
 from ledgerframe.plans.warehouse import Warehouse, in_span
 
+# Buckets of transaction ids whose minima narrow the search for the smallest ids.
+_ID_BUCKETS = 1024
+
+
 def count_rows(wh: Warehouse) -> DataFrame:
     """One row of counts: raw rows, fact rows, fact rows with a NULL key and raw rows that miss each dimension.
 
@@ -94,9 +98,14 @@ def list_orphan_transactions(wh: Warehouse) -> DataFrame:
 
 def spot_check(wh: Warehouse, n: int = 5) -> DataFrame:
     """The fact rows of the ``n`` smallest fact txn_ids joined back to all three dimensions."""
-    # dense_rank <= n keeps every row of the n smallest distinct ids; Spark applies the
-    # limit inside each partition first, so only those few rows reach the final window.
-    picked = wh.fact_rows().withColumn("__lf_r", F.dense_rank().over(Window.orderBy("txn_id"))) \
+    facts = wh.fact_rows()
+    # The smallest ids of many buckets are distinct ids, so the n-th of them bounds the ids to
+    # look at: only those few rows are sorted, not every fact row.
+    lowest = facts.groupBy(F.pmod(F.xxhash64("txn_id"), F.lit(_ID_BUCKETS))).agg(F.min("txn_id").alias("txn_id"))
+    bound = lowest.orderBy("txn_id").limit(n).agg(F.count("txn_id").alias("ids"), F.max("txn_id").alias("last")).first()
+    if bound["ids"] == n:
+        facts = facts.where(F.col("txn_id") <= bound["last"])
+    picked = facts.withColumn("__lf_r", F.dense_rank().over(Window.orderBy("txn_id"))) \
         .where(F.col("__lf_r") <= n).drop("__lf_r")
     accounts = wh.dim_account().select("account_id", "account_name", "account_type")
     dates = wh.dim_date().select("date_id", "full_date", "month_name", "quarter", "is_weekend")
