@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.joins import broadcast_if_small
+from ledgerframe.operators.spread import tasks_for
 from ledgerframe.session import stored
 
 _POS = "__lf_pos"
@@ -82,18 +83,21 @@ def _by_group_size(df: DataFrame, keys: Sequence[str], max_group_rows: int, smal
                    large: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rows of groups up to ``max_group_rows`` through ``small``, those of larger groups through ``large``.
 
-    Rows are counted per group first, which combines map-side and reads the keys only.
+    Rows are counted per group first, which combines map-side and reads the keys
+    only.  Small groups are dealt out in ranges of keys, each whole in one of
+    them, and the more rows there are, the more ranges.
     """
     if not max_group_rows:
         return large(df)
     names = [f"__lf_key{at}" for at in range(len(keys))]
     counts = df.groupBy(*[F.col(key).alias(name) for key, name in zip(keys, names)]).agg(F.count(F.lit(1)).alias("__lf_n"))
-    hot = counts.where(F.col("__lf_n") > max_group_rows).select(*names)
-    if hot.isEmpty():
-        return small(df)
-    hot = broadcast_if_small(stored(hot))
+    sizes = counts.agg(F.coalesce(F.sum("__lf_n"), F.lit(0)).alias("rows"), F.max("__lf_n").alias("largest")).first()
+    tasks = tasks_for(df.sparkSession, sizes["rows"])
+    if (sizes["largest"] or 0) <= max_group_rows:
+        return small(df.repartitionByRange(tasks, *keys))
+    hot = broadcast_if_small(stored(counts.where(F.col("__lf_n") > max_group_rows).select(*names)))
     same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names)])
-    return small(df.join(hot, same, "left_anti")).unionByName(large(df.join(hot, same, "left_semi")))
+    return small(df.join(hot, same, "left_anti").repartitionByRange(tasks, *keys)).unionByName(large(df.join(hot, same, "left_semi")))
 
 
 def with_row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "row_number",

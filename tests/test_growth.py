@@ -100,3 +100,8 @@ def test_spot_check_sorts_only_the_lowest_ids(wh, n):
     assert ("txn_id" in _plan(found) and "<= " in _plan(found).split("rank")[-1]) or n == 2000
     ids = sorted({r.txn_id for r in wh.fact_rows().select("txn_id").collect()})[:n]
     assert sorted({r.txn_id for r in found.collect()}) == ids
+
+
+def test_more_rows_make_more_ranges_of_small_groups(wh, small_tasks):
+    found = with_previous_in_groups(wh.raw_transactions, ["account_id"], ["loaded_at"], "amount", "previous")
+    assert "rangepartitioning(account_id" in _plan(found) and ", 12), REPARTITION_BY_NUM" in _plan(found)
