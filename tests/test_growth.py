@@ -16,7 +16,7 @@ from ledgerframe import jobs, schemas
 from ledgerframe.operators import spread
 from ledgerframe.operators.dedupe import first_per_key
 from ledgerframe.operators.numbering import with_previous_in_groups
-from ledgerframe.plans import audits, cube, quality, reports
+from ledgerframe.plans import audits, clean, cube, quality, reports
 from ledgerframe.plans.warehouse import Warehouse
 from ledgerframe.streaming import jobs as stream
 
@@ -105,3 +105,10 @@ def test_spot_check_sorts_only_the_lowest_ids(wh, n):
 def test_more_rows_make_more_ranges_of_small_groups(wh, small_tasks):
     found = with_previous_in_groups(wh.raw_transactions, ["account_id"], ["loaded_at"], "amount", "previous")
     assert "rangepartitioning(account_id" in _plan(found) and ", 12), REPARTITION_BY_NUM" in _plan(found)
+
+
+def test_clean_layer_judges_a_bounded_number_of_rows_per_task(spark, wh, small_tasks):
+    catalogue = spark.createDataFrame([("rent", "Maple"), ("groceries", "Aspen")], "category string, merchant_name string")
+    kept, rejected = clean.split_transactions(wh, catalogue)
+    assert rejected.rdd.getNumPartitions() == 12
+    assert kept.count() + rejected.count() == 550
