@@ -11,6 +11,8 @@ and its nearest neighbours vote with their similarity as weight.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +50,14 @@ def term_counts(text: str | None) -> np.ndarray:
     return counts
 
 
+def _unit_length(vectors: np.ndarray, block: int = 256) -> np.ndarray:
+    """The same array with every row scaled to length 1, a block at a time."""
+    for start in range(0, len(vectors), block):
+        rows = vectors[start:start + block]
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    return vectors
+
+
 @dataclass
 class NeighbourVote:
     """Labelled latent vectors and what turns a text into one."""
@@ -61,16 +71,22 @@ class NeighbourVote:
     @staticmethod
     def fit(counts: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 25) -> NeighbourVote:
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        model = NeighbourVote(weights, np.eye(TERMS, dtype=np.float32), np.zeros((0, 0)), labels.astype(np.float32), neighbours)
-        terms = model._latent(counts)
-        model.axes = np.linalg.eigh(terms.T @ terms)[1][:, :-dimensions - 1:-1].astype(np.float32)
+        model = NeighbourVote(weights, np.zeros((0, 0)), np.zeros((0, 0)), labels.astype(np.float32), neighbours)
+        terms = _unit_length(model._weighted(counts))
+        products = terms.T @ terms
+        del terms  # as large as the counts; the decomposition needs the room
+        model.axes = np.linalg.eigh(products)[1][:, :-dimensions - 1:-1].astype(np.float32)
         model.vectors = model._latent(counts)
         return model
 
+    def _weighted(self, counts: np.ndarray) -> np.ndarray:
+        terms = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        np.sqrt(terms, out=terms)
+        terms *= self.weights
+        return terms
+
     def _latent(self, counts: np.ndarray) -> np.ndarray:
-        share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        vectors = np.sqrt(share) * self.weights @ self.axes
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        return _unit_length(self._weighted(counts) @ self.axes)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """The weighted share of neighbours labelled 1; texts without terms get the share of all labels."""
@@ -86,21 +102,29 @@ class NeighbourVote:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, key: str = "doc_id", text: str = "text") -> NeighbourVote:
     """Learn from the labelled documents (``label`` 1 good, 0 bad), at most ``sample`` of them.
 
-    The sample bounds what reaches the driver and what is broadcast.  Labels of
-    unknown documents are ignored; without any label there is nothing to learn
-    and an error is raised.
+    The sample bounds what one task learns from and what is broadcast; only the
+    latent vectors reach the driver.  Labels of unknown documents are ignored;
+    without any label there is nothing to learn and an error is raised.
     """
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = [term_counts(value).tobytes() for value in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), batch.column("label")], ["counts", "label"])
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        if rows:
+            counts, known = zip(*rows)
+            del rows
+            counts = np.array([np.frombuffer(value, np.float32) for value in counts])
+            model = pickle.dumps(NeighbourVote.fit(counts, np.array(known)))
+            yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
+
     texts = labelled_sample(docs, labels.withColumn("label", labels["label"].cast("double")), sample, key, text)
-    rows = map_batches(texts, describe, "counts binary, label double").collect()
-    if not rows:
+    described = map_batches(texts, describe, "counts binary, label double")
+    learned = described.repartition(1).mapInArrow(learn, "model binary").collect()
+    if not learned:
         raise ValueError("no labelled document to learn from")
-    rows.sort()
-    return NeighbourVote.fit(np.array([np.frombuffer(row["counts"], np.float32) for row in rows]),
-                             np.array([row["label"] for row in rows]))
+    return pickle.loads(learned[0]["model"])
 
 
 def score_quality(docs: DataFrame, model: NeighbourVote, text: str = "text", block: int = 256) -> DataFrame:
