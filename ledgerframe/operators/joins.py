@@ -19,10 +19,14 @@ def measured_bytes(df: DataFrame) -> int:
     return df.agg(F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()["bytes"]
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES, otherwise: str | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its rows take at most ``max_bytes``.
 
     Beyond the bound the join stays a shuffle join, and adaptive execution
-    splits partitions of hot keys.
+    splits partitions of hot keys.  ``otherwise`` names the join strategy for
+    that case: ``shuffle_hash`` suits a table of unique keys, as the rows that
+    look them up then pass by without being sorted.
     """
-    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
+    if measured_bytes(df) <= max_bytes:
+        return F.broadcast(df)
+    return df.hint(otherwise) if otherwise else df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerframe import jobs, schemas
 from ledgerframe.operators import spread
 from ledgerframe.operators.dedupe import first_per_key
+from ledgerframe.operators.joins import broadcast_if_small
 from ledgerframe.operators.numbering import with_previous_in_groups
 from ledgerframe.plans import audits, clean, cube, quality, reports
 from ledgerframe.plans.warehouse import Warehouse
@@ -112,3 +113,16 @@ def test_clean_layer_judges_a_bounded_number_of_rows_per_task(spark, wh, small_t
     kept, rejected = clean.split_transactions(wh, catalogue)
     assert rejected.rdd.getNumPartitions() == 12
     assert kept.count() + rejected.count() == 550
+
+
+def test_clean_layer_looks_up_many_accounts_without_sorting_transactions(spark, wh, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 5)
+    accounts = clean.listed_accounts(wh.raw_accounts)
+    assert ", 9), REPARTITION_BY_NUM" in _plan(accounts)
+    plan = _plan(wh.raw_transactions.join(broadcast_if_small(accounts.withColumn("listed", F.lit(True)), 0, "shuffle_hash"), "account_id", "left"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+    catalogue = spark.createDataFrame([("rent", "Maple"), ("groceries", "Aspen")], "category string, merchant_name string")
+    many = Warehouse(wh.raw_transactions, wh.raw_accounts, broadcast_bytes=0)
+    for found, want in zip(clean.split_transactions(many, catalogue), clean.split_transactions(wh, catalogue)):
+        assert Counter(map(str, found.collect())) == Counter(map(str, want.collect()))
