@@ -38,8 +38,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
     def cut(batch: pa.RecordBatch, encoder: TokenEncoder) -> pa.RecordBatch:
         keys, texts = batch.column(0), batch.column(1)
         rows, numbers, starts, lengths, pieces = [], [], [], [], []
-        for row, text in enumerate(texts.to_pylist()):
-            data = encoder.encode(text) + end_id.to_bytes(4, "little")
+        for row, ids in enumerate(encoder.encode_all(texts.to_pylist())):
+            data = ids + end_id.to_bytes(4, "little")
             total = len(data) // 4
             cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
             for number, (start, end) in enumerate(zip(cuts, cuts[1:])):

@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
 
         def encoded() -> Iterator[tuple[Any, bytes]]:
             for batch in chain([first], batches):
-                yield from zip(batch.column(0).to_pylist(), (encoder.encode(value) + ending for value in batch.column(1).to_pylist()))
+                yield from zip(batch.column(0).to_pylist(), (ids + ending for ids in encoder.encode_all(batch.column(1).to_pylist())))
 
         system, path = _open(folder)
         part = TaskContext.get().partitionId()
